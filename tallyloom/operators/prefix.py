@@ -1,0 +1,30 @@
+"""Running sums within groups that stay parallel when one group is huge.
+
+A window partitioned by the group puts a whole group in one task.  Here the
+rows are cut into fixed-size chunks of the order column; chunk totals are
+summed by a small window over chunks, and rows only need a window within
+their own chunk, so no task ever holds more than one chunk of a group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def prefix_sum(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
+               chunk: int = 4096, inclusive: bool = True) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over earlier rows of the group.
+
+    ``order_col`` must be an integer position that is unique within the group.
+    With ``inclusive`` the row's own value is counted too.
+    """
+    with_chunk = df.withColumn("_pchunk", F.floor(F.col(order_col) / chunk))
+    totals = with_chunk.groupBy(*group_cols, "_pchunk").agg(F.sum(value_col).alias("_ptotal"))
+    w_chunks = Window.partitionBy(*group_cols).orderBy("_pchunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_poffset", F.coalesce(F.sum("_ptotal").over(w_chunks), F.lit(0))).drop("_ptotal")
+    end = 0 if inclusive else -1
+    w_rows = Window.partitionBy(*group_cols, "_pchunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    return (with_chunk.join(offsets, [*group_cols, "_pchunk"], "left")
+            .withColumn(out_col, F.col("_poffset") + F.coalesce(F.sum(value_col).over(w_rows), F.lit(0)))
+            .drop("_pchunk", "_poffset"))
