@@ -45,8 +45,20 @@ def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/batch_id={batch_id}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_batches(spark: SparkSession, target: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """All batches written by ``write_batch`` (the ``batch_id`` column included)."""
+    """All batches written by ``write_batch`` (the ``batch_id`` column included).
+
+    With a ``schema`` a table that no batch has written yet reads as empty.
+    """
+    if schema is not None and not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).option("basePath", target)
     if schema is not None:
         reader = reader.schema(schema)
