@@ -27,7 +27,7 @@ def task_requests(outbox: DataFrame) -> DataFrame:
 
 def integer_member(variant: Column, text: Column, name: str) -> Column:
     value = J.member(variant, name)
-    return F.when(J.is_integer(value, J.raw_member(text, name)), F.try_variant_get(variant, f"$.{name}", "bigint"))
+    return F.when(J.is_integer(value), F.try_variant_get(variant, f"$.{name}", "bigint"))
 
 
 def due_time(received: Column, delay_variant: Column) -> Column:
