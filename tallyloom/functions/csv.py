@@ -14,8 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match: a quoted field (possibly left open at the end) or an
-# unquoted run of non-commas.  (?s) lets quoted fields span line breaks.
-_FIELD = r'(?s)(?:^|,)("(?:[^"]|"")*(?:"[^,]*|\z)|[^,]*)'
+# unquoted run of non-commas, starting at the text start or right after a
+# comma.  The comma is a look-behind, not part of the match, because a scan
+# resumes one character after an empty match and would skip a consumed comma.
+# (?s) lets quoted fields span line breaks.
+_FIELD = r'(?s)(?:^|(?<=,))("(?:[^"]|"")*(?:"[^,]*|\z)|[^,]*)'
 # A quoted field split into its quoted body and the text after the closing quote.
 _QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
 
