@@ -115,3 +115,40 @@ def book_catalog(spark: SparkSession, folder: str, cover: str = DEFAULT_COVER) -
     """Current catalogue: change log applied, defaults filled, ordered by title."""
     current = flatten(changed_collection(_docs(spark, folder), _changes(spark, folder)), "id", "doc")
     return sorted_by_title(display_values(current, cover)).select("position", "id", "title", "author_shown", "cover")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for the defaults
+
+SQL_READ_BOOK_DOCS = """
+SELECT doc_id AS id, json_extract_string(doc, '$.title') AS title, json_extract_string(doc, '$.author') AS author,
+       json_extract_string(doc, '$.publishedDate') AS "publishedDate",
+       json_extract_string(doc, '$.description') AS description, json_extract_string(doc, '$.imageUrl') AS "imageUrl"
+FROM book_docs
+"""
+
+SQL_DELETE_BOOKS = """
+SELECT doc_id AS id FROM book_docs
+WHERE doc_id NOT IN (SELECT book_id FROM book_changes WHERE op = 'delete')
+"""
+
+SQL_LOOKUP_BOOKS = f"""
+SELECT k.book_id, b.id IS NOT NULL AS found, b.title
+FROM (SELECT DISTINCT book_id FROM book_uploads WHERE book_id IS NOT NULL) k
+LEFT JOIN ({SQL_READ_BOOK_DOCS}) b ON b.id = k.book_id
+"""
+
+SQL_BOOK_DISPLAY_DEFAULTS = f"""
+SELECT id, title, CASE WHEN author IS NULL OR author = '' THEN 'Unknown' ELSE author END AS author_shown,
+       CASE WHEN "imageUrl" IS NULL OR "imageUrl" = '' THEN 'no-cover.png' ELSE "imageUrl" END AS cover
+FROM ({SQL_READ_BOOK_DOCS}) b
+"""
+
+SQL_BOOK_LIST_SORTED = f"""
+SELECT row_number() OVER (ORDER BY title, id) AS position, id, title
+FROM ({SQL_READ_BOOK_DOCS}) b WHERE title IS NOT NULL
+"""
+
+SQL_INSERT_BOOKS_WITH_IDS = """
+SELECT CAST(row_number() OVER (ORDER BY updated_at, doc_id) AS VARCHAR) AS new_id, doc_id
+FROM book_docs
+"""

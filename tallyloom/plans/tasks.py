@@ -59,3 +59,39 @@ def task_value_floor(spark: SparkSession, folder: str) -> DataFrame:
     req = task_requests(read_table(spark, folder, "task_outbox"))
     with_input = req.select("task_id", integer_member(F.col("_v"), F.col("body"), "input").alias("input"))
     return with_input.select("task_id", "input", *log_bucket(F.col("input")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for the defaults
+
+_SQL_REQUESTS = """
+SELECT task_id, received_at, body FROM task_outbox WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+SQL_DUE_TASKS = f"""
+SELECT task_id, due_at,
+       CASE WHEN json_type(body, '$.input') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.input') AS BIGINT) END AS input
+FROM (
+  SELECT *, received_at + to_microseconds(CAST(round(greatest(
+           CASE WHEN json_type(body, '$.delay_seconds') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(body, '$.delay_seconds') AS DOUBLE) ELSE 0 END, 0) * 1000000) AS BIGINT))
+         AS due_at
+  FROM ({_SQL_REQUESTS}) r
+) t
+WHERE due_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'
+"""
+
+SQL_TASK_VALUE_FLOOR = f"""
+SELECT task_id, input, scaled, ln_scaled, CAST(floor(ln_scaled) AS BIGINT) AS floor_ln
+FROM (
+  SELECT task_id, input, scaled, CASE WHEN scaled > 0 THEN ln(scaled) END AS ln_scaled
+  FROM (
+    SELECT task_id, input, CAST(input AS DOUBLE) * CAST(2.33 AS DOUBLE) AS scaled
+    FROM (
+      SELECT task_id, CASE WHEN json_type(body, '$.input') IN ('BIGINT', 'UBIGINT')
+                           THEN CAST(json_extract(body, '$.input') AS BIGINT) END AS input
+      FROM ({_SQL_REQUESTS}) r
+    ) a
+  ) b
+) c
+"""

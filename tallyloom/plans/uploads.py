@@ -104,3 +104,22 @@ def attach_covers(books: DataFrame, stored: DataFrame) -> DataFrame:
 def attach_book_uploads(spark: SparkSession, folder: str, base_url: str = BASE_URL) -> DataFrame:
     stored = public_urls(named_uploads(spark, folder), base_url).select("upload_id", "book_id", "uploaded_at", "url")
     return attach_covers(read_book_docs(spark, folder), stored).select("id", "imageUrl")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for the defaults
+
+SQL_SCREEN_UPLOADS = """
+SELECT upload_id, reason IS NULL AS accepted, reason
+FROM (
+  SELECT upload_id,
+         CASE WHEN regexp_extract(regexp_extract(filename, '(?s)([^/]*)$', 1), '(?s)^.+\\.([^.]*)$', 1)
+                   NOT IN ('png', 'jpg', 'jpeg', 'gif') THEN 'extension'
+              WHEN octet_length(content) > 8388608 THEN 'size' END AS reason
+  FROM book_uploads
+) s
+"""
+
+SQL_READ_UPLOADS = """
+SELECT upload_id, filename, CAST(octet_length(content) AS BIGINT) AS n_bytes, content
+FROM book_uploads WHERE filename <> '' AND octet_length(content) > 0
+"""
