@@ -10,7 +10,6 @@ idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import latest_per_key
 from tallyloom.plans.books import changed_collection, flatten

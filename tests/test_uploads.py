@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from tallyloom.plans import uploads
 from tallyloom.sources.blobs import read_blobs
 from tests.conftest import write_tables
@@ -80,4 +78,3 @@ def test_read_uploads_and_blob_files(spark, scratch):
             fh.write(data)
     blobs = {r.filename: (r.n_bytes, bytes(r.content)) for r in read_blobs(spark, scratch, "*.png").collect()}
     assert blobs == {"x.png": (3, b"abc")}
-    assert F is not None
