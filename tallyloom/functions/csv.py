@@ -29,9 +29,21 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(body, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
 
+# A raw field whose quote is never closed (it runs to the end of the record).
+_OPEN_QUOTED = r'(?s)^"(?:[^"]|"")*$'
+
+
 def csv_fields(record: Column) -> Column:
-    """array<string> of the unquoted fields of one CSV record."""
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), unquote)
+    """array<string> of the unquoted fields of one CSV record.
+
+    A quote left open swallows the rest of the record, commas included; the
+    scan can still report an empty field after such a trailing comma, which
+    is dropped here.
+    """
+    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    n = F.size(raw)
+    spurious = (n >= 2) & (F.get(raw, n - 1) == F.lit("")) & F.get(raw, n - 2).rlike(_OPEN_QUOTED)
+    return F.transform(F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw), unquote)
 
 
 def field(fields: Column, position: int, pad: str | None = "") -> Column:

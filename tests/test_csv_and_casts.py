@@ -23,6 +23,8 @@ CASES = [
     ' "padded",b',
     '"",""',
     ",",
+    '",',
+    'a,"b,',
 ]
 
 
@@ -36,7 +38,7 @@ def test_fields_match_python_csv(spark):
     assert got == [next(csv.reader([line])) for line in CASES]
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(alphabet='ab ,"é', max_size=12), min_size=1, max_size=8))
 def test_fields_property(spark, pieces):
     line = ",".join(pieces)
