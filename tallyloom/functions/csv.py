@@ -33,17 +33,22 @@ def unquote(field: Column) -> Column:
 _OPEN_QUOTED = r'(?s)^"(?:[^"]|"")*$'
 
 
+def _drop_spurious(raw: Column) -> Column:
+    n = F.size(raw)
+    spurious = (n >= 2) & (F.get(raw, n - 1) == F.lit("")) & F.get(raw, n - 2).rlike(_OPEN_QUOTED)
+    return F.transform(F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw), unquote)
+
+
 def csv_fields(record: Column) -> Column:
     """array<string> of the unquoted fields of one CSV record.
 
     A quote left open swallows the rest of the record, commas included; the
     scan can still report an empty field after such a trailing comma, which
-    is dropped here.
+    is dropped here.  The scan result is bound once through a one-element
+    array so the regular expression runs once per record.
     """
     raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
-    n = F.size(raw)
-    spurious = (n >= 2) & (F.get(raw, n - 1) == F.lit("")) & F.get(raw, n - 2).rlike(_OPEN_QUOTED)
-    return F.transform(F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw), unquote)
+    return F.get(F.transform(F.array(raw), _drop_spurious), 0)
 
 
 def field(fields: Column, position: int, pad: str | None = "") -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import casts
 from tallyloom.functions.csv import csv_fields
+from tallyloom.functions.once import with_columns_once
 from tallyloom.operators.changes import merge_summary, merge_upsert
 from tallyloom.session import run_folder
 from tallyloom.sinks.tables import overwrite_partitions, overwrite_table
@@ -47,14 +48,14 @@ def sales_records(lines: DataFrame) -> DataFrame:
     pid_v = F.when(pid_ok, pid_text.try_cast("bigint"))
     amount_v, amount_e = casts.money_value(F.get("_f", 2))
     qty_v, qty_e = casts.long_value(F.get("_f", 3))
-    return recs.select(
-        "file_path", "line_no", "line", "run_date", "store",
+    return with_columns_once(
+        recs.select("file_path", "line_no", "line", "run_date", "store", "_f"),
         (F.size("_f") != 4).alias("_bad_field_count"),
         (date_e | date_v.isNull()).alias("_bad_transaction_date"),
         pid_v.isNull().alias("_bad_product_id"),
         amount_e.alias("_bad_amount"), qty_e.alias("_bad_quantity"),
         date_v.alias("transaction_date"), pid_v.alias("product_id"),
-        amount_v.alias("amount"), qty_v.alias("quantity"))
+        amount_v.alias("amount"), qty_v.alias("quantity")).drop("_f")
 
 
 def _first_reason() -> F.Column:
