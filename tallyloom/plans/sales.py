@@ -118,11 +118,16 @@ def _report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report after upserting the full daily aggregate; the merged table is written."""
-    merged = merge_upsert(_report(spark, folder), daily_sales(spark, folder), REPORT_KEYS, REPORT_VALUES)
-    out = run_folder(spark, "sales_report")
-    overwrite_table(merged, out)
-    return spark.read.parquet(out)
+    """The report after upserting the full daily aggregate.
+
+    The aggregate is written once (the conflict check and the merge both read
+    it), then the merged report table.
+    """
+    root = run_folder(spark, "sales_report")
+    overwrite_table(daily_sales(spark, folder), f"{root}/daily")
+    merged = merge_upsert(_report(spark, folder), spark.read.parquet(f"{root}/daily"), REPORT_KEYS, REPORT_VALUES)
+    overwrite_table(merged, f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
 
 
 def sales_merge_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ D1, D2 = dt.date(2025, 9, 1), dt.date(2025, 9, 2)
 
 
 def feed_rows():
+    # Feed lines, including the broken ones, are made up for the test.
     f1 = "store-001/2025-09-01/transactions.csv"
     f2 = "store-002/2025-09-02/transactions.csv"
     lines = [

@@ -103,6 +103,7 @@ def test_message_redelivery_across_restarts(spark, sf0001, scratch):
 
 
 def write_file(folder, name, lines):
+    """Drop one text file; the files these tests write are made up for the test."""
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as fh:

@@ -14,6 +14,7 @@ T = dt.datetime(2026, 1, 5, 8, 9, 10)
 
 
 def make(spark, scratch):
+    # File names and contents are made up for the test.
     rows = [
         (1, "a.png", "image/png", "b1", T, b"\x89PNG1"),
         (2, "a.tar.gif", None, "b1", T + dt.timedelta(hours=1), b"GIF2"),
