@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -86,3 +89,40 @@ def test_upload_screen_and_names(spark, sf001):
                 names[r.upload_id] = f"{stem}-{stamp}.{ext}"
     got = {r.upload_id: r.object_name for r in uploads.name_upload_objects(spark, sf001).collect()}
     assert got == names
+
+
+def test_fare_provider_daily_totals(spark, sf001):
+    lines = fare_table(sf001)
+    accepted, _ = brute.fare_strict(zip(lines.file_name, lines.line_no, lines.line))
+    totals = defaultdict(lambda: [0, None, None])
+    for row in accepted:
+        t = totals[(row[2], row[0].date())]
+        t[0] += 1
+        if row[7] is not None:
+            t[1] = (t[1] or Decimal(0)) + Decimal(repr(row[7]))
+        if row[6] is not None:
+            t[2] = (t[2] or Decimal(0)) + Decimal(repr(row[6]))
+    expected = {k: (n, None if a is None else float(a), None if d is None else float(d))
+                for k, (n, a, d) in totals.items()}
+    got = {(r.ServiceProvider, r.day): (r.n_transactions, r.total_amount, r.total_discount)
+           for r in fares.fare_provider_daily_totals(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_web_log_status_by_hour(spark, sf001):
+    lines = pd.read_parquet(f"{sf001}/web_log_lines.parquet")
+    totals = defaultdict(lambda: [0, None])
+    for text in lines.line:
+        if brute.web_log_reason(text) is not None:
+            continue
+        rec = json.loads(text)
+        stamp = rec.get("timestamp") or ""
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}", stamp[:13]):
+            continue
+        t = totals[(dt.datetime.fromisoformat(stamp[:13] + ":00:00"), rec.get("http_response"))]
+        t[0] += 1
+        if rec.get("num_bytes") is not None:
+            t[1] = (t[1] or 0) + rec["num_bytes"]
+    got = {(r.hour, r.http_response): (r.n_requests, r.total_bytes)
+           for r in web_logs.web_log_status_by_hour(spark, sf001).collect()}
+    assert got == {k: tuple(v) for k, v in totals.items()}
