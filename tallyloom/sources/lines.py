@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.prefix import prefix_sum
 
 
 def one_delivery(lines: DataFrame, file_col: str, line_no_col: str) -> DataFrame:
@@ -40,33 +39,36 @@ def stitch_records(lines: DataFrame, file_col: str, line_no_col: str, line_col:
     """Group lines into CSV records whose quoted fields may span line breaks.
 
     A line starts a record when the number of double quotes before it in its
-    file is even.  The running count is a two-level prefix sum (per chunk of
-    ``chunk`` lines, then within the chunk), so a very large file never has to
-    sit in one window partition.  Returns one row per record with columns
-    file, ``record_no`` (line number of its first line), ``record`` (its lines
-    joined by ``\\n``) and ``n_lines``.
+    file is even.  Lines are cut into chunks of ``chunk`` line numbers; one
+    window per (file, chunk) counts quotes and tracks the last record start
+    for both possible parities at the chunk's entry.  A small window over the
+    per-chunk totals then fixes each chunk's real entry parity and the record
+    still open when it begins, so no task ever holds more than one chunk of a
+    file.  Returns one row per record with columns file, ``record_no`` (line
+    number of its first line), ``record`` (its lines joined by ``\\n``) and
+    ``n_lines``.
     """
     quotes = F.length(F.col(line_col)) - F.length(F.replace(F.col(line_col), F.lit('"'), F.lit("")))
-    counted = lines.select(file_col, line_no_col, line_col, quotes.alias("_q"))
-    counted = prefix_sum(counted, [file_col], line_no_col, "_q", "_q_before", chunk=chunk, inclusive=False)
-    starts = counted.withColumn("_start", F.when(F.col("_q_before") % 2 == 0, F.col(line_no_col)))
-    starts = prefix_max_start(starts, file_col, line_no_col, chunk)
-    grouped = (starts.groupBy(file_col, F.col("_record_no").alias("record_no"))
+    df = lines.select(file_col, line_no_col, line_col, quotes.alias("_q"),
+                      F.floor(F.col(line_no_col) / chunk).alias("_chunk"))
+    w = Window.partitionBy(file_col, "_chunk").orderBy(line_no_col)
+    df = df.withColumn("_qb", F.coalesce(F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    even = F.col("_qb") % 2 == 0
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = (df.withColumn("_s0", F.max(F.when(even, F.col(line_no_col))).over(upto))
+          .withColumn("_s1", F.max(F.when(~even, F.col(line_no_col))).over(upto)))
+    chunks = df.groupBy(file_col, "_chunk").agg(F.sum("_q").alias("_t"), F.max("_s0").alias("_l0"),
+                                                F.max("_s1").alias("_l1"))
+    earlier = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_par", F.coalesce(F.sum("_t").over(earlier), F.lit(0)) % 2)
+    chunks = chunks.withColumn("_last", F.when(F.col("_par") == 0, F.col("_l0")).otherwise(F.col("_l1")))
+    chunks = chunks.withColumn("_carry", F.max("_last").over(earlier)).select(file_col, "_chunk", "_par", "_carry")
+    joined = df.join(chunks, [file_col, "_chunk"])
+    start = F.when(F.col("_par") == 0, F.col("_s0")).otherwise(F.col("_s1"))
+    joined = joined.withColumn("_record_no", F.coalesce(start, F.col("_carry"), F.col(line_no_col)))
+    grouped = (joined.groupBy(file_col, F.col("_record_no").alias("record_no"))
                .agg(F.sort_array(F.collect_list(F.struct(F.col(line_no_col), F.col(line_col)))).alias("_parts")))
     return grouped.select(
         file_col, "record_no",
         F.array_join(F.transform("_parts", lambda p: p[line_col]), "\n").alias("record"),
         F.size("_parts").alias("n_lines"))
-
-
-def prefix_max_start(df: DataFrame, file_col: str, line_no_col: str, chunk: int) -> DataFrame:
-    """Carry the last record start forward to the continuation lines of each record."""
-    with_chunk = df.withColumn("_chunk", F.floor(F.col(line_no_col) / chunk))
-    chunk_last = (with_chunk.groupBy(file_col, "_chunk").agg(F.max("_start").alias("_chunk_start")))
-    w_chunks = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_last.withColumn("_carry", F.max("_chunk_start").over(w_chunks)).drop("_chunk_start")
-    w_lines = Window.partitionBy(file_col, "_chunk").orderBy(line_no_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = with_chunk.join(carried, [file_col, "_chunk"], "left")
-    return (joined.withColumn("_record_no", F.coalesce(F.max("_start").over(w_lines), F.col("_carry"),
-                                                       F.col(line_no_col)))
-            .drop("_chunk", "_carry"))
