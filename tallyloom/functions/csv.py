@@ -1,6 +1,6 @@
 """Quote-aware CSV field splitting as Spark column expressions.
 
-Fields follow the common CSV dialect: a comma separates fields, a field that
+Fields follow the common CSV dialect: a delimiter (a comma unless given) separates fields, a field that
 starts with a double quote runs to the matching closing quote, a doubled
 quote inside it stands for one quote, text after the closing quote is kept
 as is, and a quote left open runs to the end of the text.  A quote inside an
@@ -13,12 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field (possibly left open at the end) or an
-# unquoted run of non-commas, starting at the text start or right after a
-# comma.  The comma is a look-behind, not part of the match, because a scan
-# resumes one character after an empty match and would skip a consumed comma.
-# (?s) lets quoted fields span line breaks.
-_FIELD = r'(?s)(?:^|(?<=,))("(?:[^"]|"")*(?:"[^,]*|\z)|[^,]*)'
+
+def _field_pattern(delimiter: str) -> str:
+    """One field per match: a quoted field (possibly left open at the end) or an
+    unquoted run of non-delimiters, starting at the text start or right after a
+    delimiter.  The delimiter is a look-behind, not part of the match, because a
+    scan resumes one character after an empty match and would skip a consumed
+    delimiter.  (?s) lets quoted fields span line breaks."""
+    d = delimiter if delimiter.isalnum() else "\\" + delimiter
+    return rf'(?s)(?:^|(?<={d}))("(?:[^"]|"")*(?:"[^{d}]*|\z)|[^{d}]*)'
+
+
 # A quoted field split into its quoted body and the text after the closing quote.
 _QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
 
@@ -39,7 +44,7 @@ def _drop_spurious(raw: Column) -> Column:
     return F.transform(F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw), unquote)
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, delimiter: str = ",") -> Column:
     """array<string> of the unquoted fields of one CSV record.
 
     A quote left open swallows the rest of the record, commas included; the
@@ -47,7 +52,9 @@ def csv_fields(record: Column) -> Column:
     is dropped here.  The scan result is bound once through a one-element
     array so the regular expression runs once per record.
     """
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError("the delimiter must be one character other than a double quote")
+    raw = F.regexp_extract_all(record, F.lit(_field_pattern(delimiter)), 1)
     return F.get(F.transform(F.array(raw), _drop_spurious), 0)
 
 
