@@ -174,3 +174,11 @@ def test_sales_stream_equals_full_merge(spark, scratch):
     assert got == {("2025-09-01", 1): (2.1, 2), ("2025-09-01", 2): (2.0, 2), ("2025-09-02", 1): (5.0, 5),
                    ("2025-09-03", 9): (9.0, 9)}
     assert read_batches(spark, f"{root}/rejects").count() == 1
+
+
+def test_bounded_redelivery_window(spark, sf0001, scratch):
+    root = f"{scratch}/lab"
+    messages.ingest_messages(stream_table(spark, sf0001, "lab_messages"), root, f"{root}/_checkpoint",
+                             redelivery_window="7 days")
+    got = read_batches(spark, f"{root}/reports").drop("batch_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lab.decoded_reports(spark, sf0001).collect()))
