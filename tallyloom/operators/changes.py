@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -113,10 +113,49 @@ def apply_change_log(snapshot: DataFrame, changes: DataFrame, key: str, seq: str
     return untouched.unionByName(sets, allowMissingColumns=True)
 
 
-def add_counts(counters: DataFrame, events: DataFrame, key: str, counter: str, events_key: str | None = None) -> DataFrame:
-    """Add the number of events per key to a counter column (all repeats count)."""
+def add_counts(counters: DataFrame, events: DataFrame, key: str, counter: str, events_key: str | None = None,
+               weight: str | None = None) -> DataFrame:
+    """Add the number of events per key to a counter column (all repeats count).
+
+    With ``weight`` the events are already counted and that column is summed.
+    Keys without events keep their counter.
+    """
     events_key = events_key or key
-    counts = events.groupBy(F.col(events_key).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = events.groupBy(F.col(events_key).alias(key)).agg(amount.alias("_n"))
     return (counters.join(counts, key, "left")
             .withColumn(counter, (F.col(counter) + F.coalesce(F.col("_n"), F.lit(0))).cast(counters.schema[counter].dataType))
             .drop("_n"))
+
+
+class MissingKeys(KeyError):
+    """A lookup asked to fail on keys that match no row."""
+
+
+def lookup_keys(df: DataFrame, keys: DataFrame, key: str, on_missing: str = "null") -> DataFrame:
+    """Rows of ``df`` for every row of ``keys`` with a ``found`` flag; a miss gives NULLs or an error."""
+    marked = df.withColumn("_found", F.lit(True))
+    out = keys.join(marked, key, "left").withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
+    if on_missing == "error":
+        miss = out.where(~F.col("found")).select(key).limit(1).collect()
+        if miss:
+            raise MissingKeys(f"no row for key {miss[0][0]!r}")
+    return out
+
+
+def join_children(parent: DataFrame, child: DataFrame, parent_key: str, fk: str, order: str,
+                  position: str = "position") -> DataFrame:
+    """Each parent with its children numbered from 1 by ``order``; a childless parent keeps one row
+    with NULL child columns and position.  Numbering is a window per parent, which holds one
+    parent's children."""
+    joined = parent.join(child, parent[parent_key] == child[fk], "left").drop(child[fk])
+    number = F.when(F.col(order).isNotNull(), F.row_number().over(Window.partitionBy(parent_key).orderBy(order)))
+    return joined.withColumn(position, number.cast("int"))
+
+
+def delete_cascade(parent: DataFrame, child: DataFrame, doomed: DataFrame, key: str, fk: str
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Remaining (parent, child) rows after deleting the ``doomed`` parent keys and their children."""
+    keys = doomed.select(key).distinct()
+    return (parent.join(keys, key, "left_anti"),
+            child.join(keys.withColumnRenamed(key, fk), fk, "left_anti"))

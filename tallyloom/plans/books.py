@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.changes import apply_change_log, delete_by_key, latest_per_key, replace_by_key
+from tallyloom.operators.changes import (apply_change_log, delete_by_key, latest_per_key, lookup_keys,
+                                         replace_by_key)
 from tallyloom.operators.numbering import number_rows
 from tallyloom.session import run_folder
 from tallyloom.sinks.tables import overwrite_table
@@ -98,9 +99,8 @@ def next_high_water_mark(issued: DataFrame, start: int = 0) -> int:
 def lookup_books(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct book id named by an upload with its title, flagging misses."""
     keys = read_table(spark, folder, "book_uploads").where(F.col("book_id").isNotNull()).select("book_id").distinct()
-    books = read_book_docs(spark, folder).select(F.col("id").alias("book_id"), "title", F.lit(True).alias("found"))
-    return (keys.join(books, "book_id", "left")
-            .select("book_id", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "title"))
+    books = read_book_docs(spark, folder).select(F.col("id").alias("book_id"), "title")
+    return lookup_keys(books, keys, "book_id").select("book_id", "found", "title")
 
 
 def book_display_defaults(spark: SparkSession, folder: str, cover: str = DEFAULT_COVER) -> DataFrame:

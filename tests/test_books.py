@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators.changes import MissingKeys, lookup_keys
 from tallyloom.operators.numbering import number_rows
 from tallyloom.plans import books
 from tests.conftest import write_tables
@@ -94,3 +95,11 @@ def test_number_rows_matches_sorted_positions(spark):
     got = [(r.k, r.id) for r in numbered.orderBy("pos").collect()]
     assert got == sorted(((r.k, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert numbered.agg(F.min("pos"), F.max("pos")).first() == (4, 5003)
+
+
+def test_lookup_can_fail_on_missing_keys(spark):
+    rows = spark.createDataFrame([("a", "t")], "book_id string, title string")
+    keys = spark.createDataFrame([("a",), ("zz",)], "book_id string")
+    assert sorted((r.book_id, r.found) for r in lookup_keys(rows, keys, "book_id").collect()) == [("a", True), ("zz", False)]
+    with pytest.raises(MissingKeys):
+        lookup_keys(rows, keys, "book_id", on_missing="error")
