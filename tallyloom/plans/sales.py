@@ -187,3 +187,99 @@ def daily_sales_report(spark: SparkSession, folder: str, run_dates: list[dt.date
     root = run_folder(spark, "daily_sales_report")
     lines = read_table(spark, folder, "sales_feed_lines")
     return run_daily_sales_job(lines, _report(spark, folder), run_dates or DEFAULT_RUN_DATES, root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for the defaults
+
+# Every record of the feed with its fields (quote-aware: each match is a comma and one field of
+# ',' || line), its folder date and store, and the first failing rule.
+_SQL_SALES_RECORDS = r"""
+WITH rec AS (
+  SELECT file_path, line_no, line,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)', 1) AS raw
+  FROM sales_feed_lines WHERE line_no <> 1 AND trim(line) <> ''
+), fields AS (
+  SELECT file_path, line_no, line,
+         list_transform(raw, lambda x: CASE WHEN starts_with(x, '"')
+             THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"?(.*)$', 1), '""', '"')
+                  || regexp_extract(x, '^"((?:[^"]|"")*)"?(.*)$', 2)
+             ELSE x END) AS f
+  FROM rec
+), checked AS (
+  SELECT file_path, line_no, line, f,
+         TRY_CAST(regexp_extract(file_path, '(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$', 1) AS DATE) AS run_date,
+         string_split(file_path, '/')[len(string_split(file_path, '/')) - 2] AS store,
+         CASE WHEN len(f) <> 4 THEN 'field_count'
+              WHEN NOT regexp_full_match(f[1], '\d{4}-\d{2}-\d{2}') OR TRY_CAST(f[1] AS DATE) IS NULL
+                THEN 'transaction_date'
+              WHEN NOT regexp_full_match(trim(f[2], ' '), '\d+') OR TRY_CAST(trim(f[2], ' ') AS BIGINT) IS NULL
+                THEN 'product_id'
+              WHEN f[3] <> '' AND (NOT regexp_full_match(f[3], '[+-]?\d+(\.\d{1,2})?')
+                                   OR TRY_CAST(f[3] AS DECIMAL(18,2)) IS NULL) THEN 'amount'
+              WHEN f[4] <> '' AND (NOT regexp_full_match(f[4], '[+-]?\d+') OR TRY_CAST(f[4] AS BIGINT) IS NULL)
+                THEN 'quantity'
+         END AS reason
+  FROM fields
+), valid AS (
+  SELECT file_path, line_no, run_date, store, CAST(f[1] AS DATE) AS transaction_date,
+         CAST(trim(f[2], ' ') AS BIGINT) AS product_id,
+         CASE WHEN f[3] <> '' THEN CAST(f[3] AS DECIMAL(18,2)) END AS amount,
+         CASE WHEN f[4] <> '' THEN CAST(f[4] AS BIGINT) END AS quantity
+  FROM checked WHERE reason IS NULL
+)
+"""
+
+_SQL_TOTALS_OF = """
+SELECT transaction_date, product_id, CAST(sum(amount) AS DOUBLE) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM ({rows}) r GROUP BY transaction_date, product_id
+"""
+
+_SQL_MERGE_INTO_REPORT = """
+SELECT t.transaction_date, t.product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN s.total_sales ELSE t.total_sales END AS total_sales,
+       CASE WHEN s.product_id IS NOT NULL THEN s.total_quantity ELSE t.total_quantity END AS total_quantity
+FROM sales_report t LEFT JOIN daily s ON s.transaction_date = t.transaction_date AND s.product_id = t.product_id
+UNION ALL
+SELECT s.transaction_date, s.product_id, s.total_sales, s.total_quantity FROM daily s
+WHERE NOT EXISTS (SELECT 1 FROM sales_report t
+                  WHERE t.transaction_date = s.transaction_date AND t.product_id = s.product_id)
+"""
+
+SQL_READ_SALES_DAY = _SQL_SALES_RECORDS + """
+SELECT run_date, store, transaction_date, product_id, amount, quantity FROM valid
+WHERE run_date = DATE '2025-12-01'
+"""
+
+SQL_SALES_FEED_REJECTS = _SQL_SALES_RECORDS + """
+SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+SQL_DAILY_SALES = _SQL_SALES_RECORDS + _SQL_TOTALS_OF.format(rows="SELECT * FROM valid")
+
+SQL_SALES_LATE_ROWS = _SQL_SALES_RECORDS + """
+SELECT file_path, line_no, transaction_date, run_date AS folder_date,
+       CAST(run_date - transaction_date AS INTEGER) AS days_late
+FROM valid WHERE transaction_date <> run_date
+"""
+
+SQL_MERGE_SALES_REPORT = _SQL_SALES_RECORDS + ", daily AS (" + _SQL_TOTALS_OF.format(
+    rows="SELECT * FROM valid") + ")" + _SQL_MERGE_INTO_REPORT
+
+SQL_DAILY_SALES_REPORT = _SQL_SALES_RECORDS + ", daily AS (" + _SQL_TOTALS_OF.format(
+    rows="SELECT * FROM valid WHERE run_date IN (DATE '2025-12-01', DATE '2025-12-02', DATE '2025-12-03') "
+         "AND transaction_date IN (DATE '2025-12-01', DATE '2025-12-02', DATE '2025-12-03')") + ")" + _SQL_MERGE_INTO_REPORT
+
+SQL_SALES_MERGE_SUMMARY = _SQL_SALES_RECORDS + ", daily AS (" + _SQL_TOTALS_OF.format(
+    rows="SELECT * FROM valid") + ")" + """
+SELECT d.transaction_date,
+       (SELECT count(*) FROM sales_report t JOIN daily s USING (transaction_date, product_id)
+         WHERE t.transaction_date = d.transaction_date) AS n_updated,
+       (SELECT count(*) FROM daily s WHERE s.transaction_date = d.transaction_date AND NOT EXISTS (
+          SELECT 1 FROM sales_report t WHERE t.transaction_date = s.transaction_date AND t.product_id = s.product_id))
+         AS n_inserted,
+       (SELECT count(*) FROM sales_report t WHERE t.transaction_date = d.transaction_date AND NOT EXISTS (
+          SELECT 1 FROM daily s WHERE s.transaction_date = t.transaction_date AND s.product_id = t.product_id))
+         AS n_kept
+FROM (SELECT transaction_date FROM daily UNION SELECT transaction_date FROM sales_report) d
+"""
