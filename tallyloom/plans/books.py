@@ -152,3 +152,35 @@ SQL_INSERT_BOOKS_WITH_IDS = """
 SELECT CAST(row_number() OVER (ORDER BY updated_at, doc_id) AS VARCHAR) AS new_id, doc_id
 FROM book_docs
 """
+
+_SQL_FIELDS_OF = """
+SELECT id, json_extract_string(doc, '$.title') AS title, json_extract_string(doc, '$.author') AS author,
+       json_extract_string(doc, '$.publishedDate') AS "publishedDate",
+       json_extract_string(doc, '$.description') AS description, json_extract_string(doc, '$.imageUrl') AS "imageUrl"
+FROM ({docs}) d
+"""
+
+_SQL_AFTER_CHANGE_LOG = """
+SELECT doc_id AS id, doc FROM book_docs
+WHERE doc_id NOT IN (SELECT book_id FROM book_changes)
+UNION ALL
+SELECT book_id AS id, last.doc FROM (
+  SELECT book_id, arg_max({'op': op, 'doc': doc}, seq) AS last FROM book_changes GROUP BY book_id
+) c WHERE last.op = 'set'
+"""
+
+SQL_APPLY_BOOK_CHANGES = _SQL_FIELDS_OF.format(docs=_SQL_AFTER_CHANGE_LOG)
+
+SQL_REPLACE_BOOKS = _SQL_FIELDS_OF.format(docs="""
+SELECT doc_id AS id, doc FROM book_docs
+WHERE doc_id NOT IN (SELECT book_id FROM book_changes WHERE op = 'set')
+UNION ALL
+SELECT book_id AS id, arg_max({'doc': doc}, seq).doc AS doc FROM book_changes WHERE op = 'set' GROUP BY book_id
+""")
+
+SQL_BOOK_CATALOG = """
+SELECT row_number() OVER (ORDER BY title, id) AS position, id, title,
+       CASE WHEN author IS NULL OR author = '' THEN 'Unknown' ELSE author END AS author_shown,
+       CASE WHEN "imageUrl" IS NULL OR "imageUrl" = '' THEN 'no-cover.png' ELSE "imageUrl" END AS cover
+FROM (""" + SQL_APPLY_BOOK_CHANGES + """) b WHERE title IS NOT NULL
+"""
