@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.changes import latest_per_key
+from tallyloom.plans import books
 from tallyloom.plans.books import changed_collection, flatten
 from tallyloom.session import run_folder
 from tallyloom.sinks.tables import overwrite_table, read_batches, write_batch
@@ -39,3 +40,6 @@ def stream_book_changes(spark: SparkSession, folder: str) -> DataFrame:
     collect_changes_stream(stream_table(spark, folder, "book_changes"), root)
     overwrite_table(current_collection(spark, snapshot, root), f"{root}/collection")
     return spark.read.parquet(f"{root}/collection")
+
+# After the whole stream the collection equals the batch change-log application.
+SQL_STREAM_BOOK_CHANGES = books.SQL_APPLY_BOOK_CHANGES

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.plans import polls
 from tallyloom.plans.polls import accepted_counts, apply_votes, vote_outcomes
 from tallyloom.session import run_folder
 from tallyloom.sinks.tables import overwrite_table, read_batches, write_batch
@@ -42,3 +43,6 @@ def stream_vote_counts(spark: SparkSession, folder: str) -> DataFrame:
     count_votes_stream(stream_table(spark, folder, "poll_votes"), questions, choices, root)
     overwrite_table(current_counters(spark, choices, root), f"{root}/choices")
     return spark.read.parquet(f"{root}/choices")
+
+# After the whole stream the counters equal the batch vote count.
+SQL_STREAM_VOTE_COUNTS = polls.SQL_RECORD_VOTES
