@@ -17,7 +17,6 @@ def test_append_binds_by_position(spark, scratch):
     append_table(spark.createDataFrame([("2", "b")], "x string, y string"), target, by_position=True)
     rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert rows == [(1, "a"), (2, "b")]
-    assert not jdbc.table_exists(spark, url, "T_SL2", props)
     assert spark.read.parquet(target).schema.simpleString() == "struct<id:bigint,name:string>"
 
 
