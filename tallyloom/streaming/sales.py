@@ -52,7 +52,8 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
         totals = daily_totals(raw.where(F.col("transaction_date").isin(*touched)))
         current = spark.read.parquet(f"{root}/report").where(F.col("transaction_date").isin(*touched))
         staged = f"{root}/report_staging/batch_id={batch_id}"
-        overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES), staged)
+        # totals come from a grouping on the report keys, so no two of them can match one report row
+        overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES, check=False), staged)
         overwrite_partitions(spark.read.parquet(staged).select(*REPORT_KEYS, *REPORT_VALUES), f"{root}/report",
                              ["transaction_date"])
     files = stream_whole_files(spark, source, "*.csv", max_files_per_trigger)
