@@ -83,3 +83,18 @@ def test_accepted_plus_rejected_equals_all_records(spark, sf001):
                                    spark.read.parquet(f"{sf001}/poll_choices.parquet"))
     assert outcomes.count() == votes.count()
     assert outcomes.where(F.col("reason").isNull()).count() + polls.vote_rejects(spark, sf001).count() == votes.count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from tallyloom.plans import fares, tasks, uploads, web_logs
+    jobs = [polls.questions_in_period, polls.recent_questions, uploads.name_upload_objects,
+            fares.fare_provider_daily_totals, web_logs.web_log_status_by_hour, tasks.due_tasks]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(map(str, job(spark, sf0001).collect())) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
