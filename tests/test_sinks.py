@@ -9,6 +9,7 @@ import pytest
 from tallyloom.plans.fares import DERBY_DRIVER
 from tallyloom.sinks import jdbc
 from tallyloom.sinks.tables import append_table, overwrite_table, read_batches, write_batch
+from tallyloom.sources.files import read_jdbc
 
 
 def test_append_binds_by_position(spark, scratch):
@@ -50,3 +51,5 @@ def test_jdbc_publish_is_all_or_nothing(spark, scratch):
     rows = sorted((r.ID, r.NAME) for r in spark.read.jdbc(url, "T", properties=props).collect())
     assert rows == [(1, "a"), (2, "b")]
     assert not jdbc.table_exists(spark, url, "T_SL2", props)
+    ranged = read_jdbc(spark, url, "T", props, column="ID", lower=1, upper=3, num_partitions=2)
+    assert ranged.rdd.getNumPartitions() == 2 and sorted(r.ID for r in ranged.collect()) == [1, 2]
