@@ -283,3 +283,19 @@ SELECT d.transaction_date,
          AS n_kept
 FROM (SELECT transaction_date FROM daily UNION SELECT transaction_date FROM sales_report) d
 """
+
+# The exact values at rank ceil(q * n) per date: what the quantile sketch returns while a date holds
+# fewer amounts than its accuracy, and within its rank error beyond that.
+SQL_APPROX_SALES_AMOUNT_QUANTILES = _SQL_SALES_RECORDS + """
+, ranked AS (
+  SELECT transaction_date, CAST(amount AS DOUBLE) AS amount,
+         row_number() OVER (PARTITION BY transaction_date ORDER BY amount) AS rn,
+         count(*) OVER (PARTITION BY transaction_date) AS n
+  FROM valid WHERE amount IS NOT NULL
+)
+SELECT transaction_date,
+       min(amount) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50,
+       min(amount) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90,
+       min(amount) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY transaction_date
+"""
