@@ -126,3 +126,27 @@ def test_web_log_status_by_hour(spark, sf001):
     got = {(r.hour, r.http_response): (r.n_requests, r.total_bytes)
            for r in web_logs.web_log_status_by_hour(spark, sf001).collect()}
     assert got == {k: tuple(v) for k, v in totals.items()}
+
+
+def test_daily_visitor_estimates_within_five_percent(spark, sf001):
+    lines = pd.read_parquet(f"{sf001}/web_log_lines.parquet")
+    users, ips = defaultdict(set), defaultdict(set)
+    for text in lines.line:
+        if brute.web_log_reason(text) is not None:
+            continue
+        rec = json.loads(text)
+        stamp = (rec.get("timestamp") or "")[:10]
+        try:
+            day = dt.date.fromisoformat(stamp) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", stamp) else None
+        except ValueError:
+            day = None
+        if day is None:
+            continue
+        ips[day].add(rec["ip"])
+        if rec.get("user_id") is not None:
+            users[day].add(rec["user_id"])
+    got = {r.day: (r.visitors, r.ips) for r in web_logs.approx_daily_visitors(spark, sf001).collect()}
+    assert set(got) == set(ips)
+    for day, (visitors, n_ips) in got.items():
+        assert abs(visitors - len(users[day])) <= 0.05 * len(users[day])
+        assert abs(n_ips - len(ips[day])) <= 0.05 * len(ips[day])
