@@ -167,29 +167,32 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(pairs, "kind long, a long, b long, n long").distinct())
 
 
-def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Exact Jaccard distance of each pair and whether it is a link: ``a``, ``b``, ``distance``, ``link``."""
+def _measure(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Exact Jaccard distance of each pair and whether it is a link: ``a``, ``b``, ``distance``, ``link``.
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distance, link = [], []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                either = len(x) + len(y) - both
-                distance.append(1 - both / either)
-                link.append(100 * both >= percent * either)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(distance, pa.float64()), pa.array(link, pa.bool_())],
-                names=["a", "b", "distance", "link"])
+    Texts are sent to their pairs, not shingle sets, which take twice the room.
+    """
 
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in [whole.slice(at, 500) for at in range(0, whole.num_rows, 500)]:
+                distance, link = [], []
+                for x, y in zip(_sets(batch.column(2), width), _sets(batch.column(3), width)):
+                    x, y = (x, y) if len(x) <= len(y) else (y, x)
+                    both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                    either = len(x) + len(y) - both
+                    distance.append(1 - both / either)
+                    link.append(100 * both >= percent * either)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(distance, pa.float64()), pa.array(link, pa.bool_())],
+                    names=["a", "b", "distance", "link"])
+
+    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"))
     return joined.select("a", "b", "x", "y").mapInArrow(measure, "a long, b long, distance double, link boolean")
 
 
-def _join_regions(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_regions(members: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of ``links`` and of all links inside the regions: ``node``, ``component``.
 
     ``members`` has ``region``, ``node``, ``n``.
@@ -220,7 +223,7 @@ def _join_regions(members: DataFrame, links: DataFrame, sets: DataFrame, percent
                                     & (F.coalesce(F.abs(F.col("ring") - F.col("pivot_ring")), F.lit(0.0))
                                        <= reach + 1e-9))))
         pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        measured = stage(_measure(pairs, sets, percent), "distances")
+        measured = stage(_measure(pairs, texts, width, percent), "distances")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
             measured.where("link").select("a", "b"))
         rings = measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance").union(
@@ -255,22 +258,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     pairs = near.where("kind = 0").select("a", "b")
     members = near.where("kind = 1").select(F.col("a").alias("region"), F.col("b").alias("node"), "n")
 
-    # The sets of nodes that have a possible partner, each from one of its texts.
+    # One text of each node that has a possible partner.
     wanted = pairs.select("a").union(pairs.select("b")).union(members.select("node")).distinct()
-    texts = rows.groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("t"))
-    texts = stage(texts.join(wanted.withColumnRenamed("a", "node"), "node").select("t.text_hash").distinct(), "wanted")
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                sets = list(shingle_sets(data, offsets, width))
-                yield _batch("node shingles", [_set_id(s) for s in sets], [s.tobytes() for s in sets])
-
-    sets = docs.join(broadcast_if_small(texts), "text_hash", "left_semi").select("text")
-    sets = stage(sets.mapInArrow(load, "node long, shingles binary").dropDuplicates(["node"]), "sets")
-
-    links = _measure(pairs, sets, percent).where("link").select("a", "b")
-    components = _join_regions(members, links, sets, percent)
+    sources = rows.groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("source"))
+    sources = stage(sources.join(wanted.withColumnRenamed("a", "node"), "node").select(
+        "node", F.col("source.text_hash").alias("_hash"), F.col("source.doc_id").alias("_id")), "sources")
+    match = (docs["text_hash"] == sources["_hash"]) & docs["doc_id"].eqNullSafe(sources["_id"])
+    texts = stage(docs.join(broadcast_if_small(sources), match).select("node", "text"), "texts")
+    if texts.count() > sources.count():  # rows that repeat both id and text
+        texts = stage(texts.dropDuplicates(["node"]), "texts")
+
+    links = _measure(pairs, texts, width, percent).where("link").select("a", "b")
+    components = _join_regions(members, links, texts, width, percent)
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
