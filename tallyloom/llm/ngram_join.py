@@ -6,13 +6,15 @@ similarity of 0.75), so each rare shingle opens a region that holds the nodes
 having it among their rarest.  Any order of shingles gives exact results; those
 seen often go last, which keeps regions small.
 
-Small regions are compared directly.  A large one is joined in the metric space
-of the Jaccard distance: every member is measured against a few pivots, members
-close to one are linked to it, and the region goes on, without those pivots,
-only while it holds members of different groups.  By the triangle inequality
-two members can only be close if their distances to a common pivot are, so
-later pivots meet just the ring around them.  Each pivot has met all members
-that it could be linked to when it leaves, so no link between groups is missed.
+In a region, members next to each other in size are compared at once, which
+joins most copies of a text into one group.  Only regions that still hold
+members of different groups go on, as a join in a metric space: a member is a
+bitmap of its shingles, and the number of differing bits never exceeds that of
+differing shingles.  Pivots split a region into Voronoi cells; by the triangle
+inequality a member can only have a partner in cells hardly farther than its
+own, and is copied there; cells are split again until they are small.  Pairs of
+different groups whose bitmaps are close enough are then compared exactly, so no
+link between groups is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
@@ -33,6 +35,10 @@ from tallyloom.sources.tables import read_table
 MAX_FREQUENT = 1 << 20
 # Members of a region that are compared directly with those before them.
 NEIGHBOURS = 8
+# Bits of a member's bitmap, members of a cell that isn't split, and of a region that one task joins (15 MB).
+BITS = 2048
+CELL = 512
+MAX_MEMBERS = 50_000
 _COUNT_BLOCK = 4_000_000
 
 
@@ -168,7 +174,7 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _measure(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact Jaccard distance of each pair and whether it is a link: ``a``, ``b``, ``distance``, ``link``.
+    """Those of the ``pairs`` that are links, by their exact similarity: ``a``, ``b``.
 
     Texts are sent to their pairs, not shingle sets, which take twice the room.
     """
@@ -176,63 +182,95 @@ def _measure(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in [whole.slice(at, 500) for at in range(0, whole.num_rows, 500)]:
-                distance, link = [], []
+                link = []
                 for x, y in zip(_sets(batch.column(2), width), _sets(batch.column(3), width)):
                     x, y = (x, y) if len(x) <= len(y) else (y, x)
                     both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                     either = len(x) + len(y) - both
-                    distance.append(1 - both / either)
                     link.append(100 * both >= percent * either)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(distance, pa.float64()), pa.array(link, pa.bool_())],
-                    names=["a", "b", "distance", "link"])
+                yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
 
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"))
-    return joined.select("a", "b", "x", "y").mapInArrow(measure, "a long, b long, distance double, link boolean")
-
+    return joined.select("a", "b", "x", "y").mapInArrow(measure, "a long, b long")
+
+
+def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int, depth: int = 0) -> np.ndarray:
+    """Pairs of different groups whose bitmaps differ by no more than those of similar sets can, as (row, row)."""
+    if len(n) < 2 or (group == group[0]).all():
+        return np.empty((0, 2), np.int64)
+    # Sets of a and b shingles are similar only if at most (a + b) * reach of them differ.
+    reach = (100 - percent) / (100 + percent)
+    if len(n) > CELL and depth < 3:
+        pivots = np.linspace(0, len(n) - 1, 16).astype(np.int64)
+        far = np.stack([np.bitwise_count(bits ^ bits[p]).sum(1) for p in pivots], 1).astype(np.int64)
+        window = 2 * reach * n * (1 + 100 / percent)
+        inside = far <= (far.min(1) + window)[:, None]
+        if inside.sum() < 4 * len(n):  # else the cells overlap too much to be worth it
+            found = [np.empty((0, 2), np.int64)]
+            for cell in inside.T:
+                rows = np.flatnonzero(cell)
+                found.append(rows[_close_pairs(bits[rows], n[rows], group[rows], percent, depth + 1)])
+            return np.unique(np.concatenate(found), axis=0)
+    # All pairs but those inside the largest group.
+    names, sizes = np.unique(group, return_counts=True)
+    found = [np.empty((0, 2), np.int64)]
+    for row in np.flatnonzero(group != names[sizes.argmax()]):
+        other = np.flatnonzero((group != group[row]) & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row])))
+        other = other[np.bitwise_count(bits[other] ^ bits[row]).sum(1) <= (n[other] + n[row]) * reach]
+        found.append(np.stack([np.full(len(other), row), other], 1))
+    return np.concatenate(found)
+
+
+def _join_regions(members: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of different ``groups`` inside a region that may be similar: ``a``, ``b``.
+
+    ``members`` has ``region``, ``node`` and ``n``; ``groups`` has ``node`` and ``component``.
+    """
 
-def _join_regions(members: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Components of ``links`` and of all links inside the regions: ``node``, ``component``.
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bitmaps = []
+            for shingles in _sets(batch.column(1), width):
+                bitmap = np.zeros(BITS, bool)
+                bitmap[shingles & np.uint64(BITS - 1)] = True
+                bitmaps.append(np.packbits(bitmap).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bitmaps, pa.binary())], names=["node", "bits"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs() -> pa.RecordBatch:
+            region = pa.Table.from_batches(held)
+            node, n, group = (region.column(k).to_numpy() for k in (3, 4, 5))
+            bits = np.frombuffer(b"".join(region.column(6).to_pylist()), np.uint64).reshape(len(n), -1)
+            found = np.sort(node[_close_pairs(bits, n, group, percent)], axis=1)
+            held.clear()
+            return _batch("a b", *np.unique(found, axis=0).T)
 
-    ``members`` has ``region``, ``node``, ``n``.
-    """
-    members = members.withColumn("ring", F.lit(None).cast("double"))
-    reach, pivots_each = 1 - percent / 100, 16
-    while True:
-        components = stage(connected_components(links), "components")
-        grouped = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        unsettled = (grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                     .where("x != y").select("region"))
-        members = stage(grouped.join(unsettled, "region", "left_semi"), "regions")
-        if members.isEmpty():
-            return components
-        # One pivot for each of a region's groups, the same for all regions where possible.
-        order = F.xxhash64("node")
-        pivots = (members.groupBy("region", "component")
-                  .agg(F.min_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"),
-                                         F.col("ring").alias("pivot_ring")), order).alias("p"))
-                  .select("region", F.col("component").alias("pivot_component"), "p.*"))
-        pivots = (pivots.withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("pivot"))))
-                  .where(F.col("k") <= pivots_each))
-        pivots = stage(pivots, "pivots")
-        met = members.join(broadcast_if_small(pivots), "region").where(
-            (F.col("node") != F.col("pivot"))
-            & ((F.col("k") == 1) | ((F.col("component") != F.col("pivot_component"))
-                                    & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
-                                    & (F.coalesce(F.abs(F.col("ring") - F.col("pivot_ring")), F.lit(0.0))
-                                       <= reach + 1e-9))))
-        pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        measured = stage(_measure(pairs, texts, width, percent), "distances")
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            measured.where("link").select("a", "b"))
-        rings = measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance").union(
-            measured.select("b", "a", "distance"))
-        rings = (pivots.where("k = 1").select("region", "pivot").join(rings, "pivot")
-                 .select("region", "node", F.col("distance").alias("ring")))
-        left = members.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-        members = left.select("region", "node", "n").join(rings, ["region", "node"], "left")
-        pivots_each *= 4
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            key = np.stack([batch.column(k).to_numpy() for k in range(3)])
+            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
+            for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(low, high - low)
+                if held and part.num_rows and [c[0] for c in part.columns[:3]] != [c[0] for c in held[0].columns[:3]]:
+                    yield pairs()
+                held.append(part)
+        if held:
+            yield pairs()
+
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unsettled = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                              F.ceil(F.count("*") / MAX_MEMBERS).alias("parts")).where("x != y")
+    unsettled = stage(unsettled.select("region", "parts"), "regions")
+    drawn = texts.mapInArrow(draw, "node long, bits binary")
+    # The members of a very large region are dealt into parts, and every two parts meet in a task.
+    part = F.pmod(F.xxhash64("node"), "parts")
+    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(drawn, "node")
+              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("region", F.least("part", "other").cast("long").alias("x"),
+                      F.greatest("part", "other").cast("long").alias("y"), "node", "n", "component", "bits"))
+    return (placed.repartition("region", "x", "y").sortWithinPartitions("region", "x", "y")
+            .mapInArrow(join, "a long, b long").distinct())
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -268,8 +306,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     if texts.count() > sources.count():  # rows that repeat both id and text
         texts = stage(texts.dropDuplicates(["node"]), "texts")
 
-    links = _measure(pairs, texts, width, percent).where("link").select("a", "b")
-    components = _join_regions(members, links, texts, width, percent)
+    links = _measure(pairs, texts, width, percent)
+    groups = connected_components(links)
+    pairs = _join_regions(members, groups, texts, width, percent)
+    more = _measure(pairs, texts, width, percent)
+    components = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
