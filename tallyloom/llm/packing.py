@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tokens import TextEncoder
+from tallyloom.llm.tokens import TextEncoder, text_encoder
 from tallyloom.sources.tables import read_table
 
 PIECE_SCHEMA = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         is_end = _sentence_ends(encoder)
         sequence = TaskContext.get().partitionId() << 33
         # Documents whose ids aren't all packed: id, ids, and how many ids are packed already.

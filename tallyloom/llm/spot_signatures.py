@@ -39,7 +39,8 @@ def spot_signatures(text: Column, chain: int = 3) -> Column:
     NULL text has none.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, rf"(?: (?:{_ANCHORS})(?= ))+ (?=[^ ])", " " + _MARK)
+    # "++" never goes back, so a long run of anchors needs no stack.
+    marked = F.regexp_replace(words, rf"(?: (?:{_ANCHORS})(?= ))++ ", " " + _MARK)
     chains = F.regexp_extract_all(marked, F.lit(rf"{_MARK}(?=([^ ]+(?: [^ ]+){{{chain - 1}}}) )"), 1)
     hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit(_MARK), F.lit(""))))))
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(

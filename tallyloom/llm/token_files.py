@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.tokens import TextEncoder
+from tallyloom.llm.tokens import text_encoder
 from tallyloom.session import run_folder
 from tallyloom.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         part, start, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         pieces: list[bytes] = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -70,8 +70,7 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, _WORDS(text or ""))) + end_id.to_bytes(4, "little")
 
 
-def encode_texts(texts: Iterable[str | None], tokenizer_file: str, end_id: int) -> Iterator[bytes]:
-    """Each text's ids with the end id, see ``TextEncoder``."""
-    encoder = TextEncoder(tokenizer_file)
-    for text in texts:
-        yield encoder.encode(text, end_id)
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return TextEncoder(tokenizer_file)
