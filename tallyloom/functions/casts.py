@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date and time with a space or T, optional fraction of up to 6 digits, optional Z.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-SIGNED_INTEGER = r"^[+-]?\d+$"
-DECIMAL_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+SIGNED_INTEGER = r"^[+-]?\d+\z"
+DECIMAL_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # Money with at most two fraction digits and no thousands separator.
-MONEY = r"^[+-]?\d+(\.\d{1,2})?$"
+MONEY = r"^[+-]?\d+(\.\d{1,2})?\z"
 
 
 def _guarded(text: Column, pattern: str, parsed: Column) -> tuple[Column, Column]:

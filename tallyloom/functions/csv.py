@@ -14,6 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A quote and the quoted text after it.  "*+" never goes back, so a long field needs no stack.
+_BODY = r'"[^"]*+(?:""[^"]*+)*+'
+
+
 def _field_pattern(delimiter: str) -> str:
     """One field per match: a quoted field (possibly left open at the end) or an
     unquoted run of non-delimiters, starting at the text start or right after a
@@ -21,11 +25,11 @@ def _field_pattern(delimiter: str) -> str:
     scan resumes one character after an empty match and would skip a consumed
     delimiter.  (?s) lets quoted fields span line breaks."""
     d = delimiter if delimiter.isalnum() else "\\" + delimiter
-    return rf'(?s)(?:^|(?<={d}))("(?:[^"]|"")*(?:"[^{d}]*|\z)|[^{d}]*)'
+    return rf'(?s)(?:^|(?<={d}))({_BODY}(?:"[^{d}]*|\z)|[^{d}]*)'
 
 
 # A quoted field split into its quoted body and the text after the closing quote.
-_QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
 def unquote(field: Column) -> Column:
@@ -35,7 +39,7 @@ def unquote(field: Column) -> Column:
 
 
 # A raw field whose quote is never closed (it runs to the end of the record).
-_OPEN_QUOTED = r'(?s)^"(?:[^"]|"")*$'
+_OPEN_QUOTED = rf'(?s)^{_BODY}$'
 
 
 def _drop_spurious(raw: Column) -> Column:

@@ -12,6 +12,7 @@ failing rule.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallyloom.functions.csv import csv_fields
 from tallyloom.functions.once import with_columns_once
 from tallyloom.operators.changes import merge_summary, merge_upsert
 from tallyloom.session import run_folder
-from tallyloom.sinks.tables import overwrite_partitions, overwrite_table
+from tallyloom.sinks.tables import append_table, overwrite_partitions, overwrite_table
 from tallyloom.sources.lines import folder_date, is_blank, parent_folder
 from tallyloom.sources.tables import read_table
 
@@ -165,19 +166,23 @@ def run_daily_sales_job(lines: DataFrame, report: DataFrame, run_dates: list[dt.
     """The daily job over ``root``: ingest and validate the run dates' files, aggregate, merge.
 
     Writes ``root/raw`` partitioned by run_date (a rerun date replaces its
-    partition), ``root/rejects`` likewise, ``root/daily`` (the aggregate of the
-    run dates over every raw row loaded so far) and the merged ``root/report``.
+    partition), ``root/rejects`` likewise, ``root/runs`` (the dates
+    run so far), ``root/daily`` (their aggregate over every raw row loaded so far) and the merged ``root/report``.
     Returns the merged report.
     """
     spark = lines.sparkSession
     valid, rejects = split_valid(sales_records(feed_lines_for_dates(lines, run_dates)))
     overwrite_partitions(valid, f"{root}/raw", ["run_date"])
     overwrite_partitions(rejects.withColumn("run_date", folder_date(F.col("file_path"))), f"{root}/rejects", ["run_date"])
-    raw = spark.read.parquet(f"{root}/raw")
-    daily = daily_totals(raw.where(F.col("transaction_date").isin(*[F.lit(d) for d in run_dates])))
+    runs = spark.createDataFrame([(d,) for d in run_dates], "transaction_date date")
+    append_table(runs, f"{root}/runs")
+    # A late row can belong to a date of an earlier run, so all dates run so far are totalled again.
+    runs = spark.read.schema(runs.schema).parquet(f"{root}/runs").distinct()
+    raw = spark.read.schema(valid.schema).parquet(f"{root}/raw")
+    daily = daily_totals(raw.join(runs, "transaction_date", "left_semi"))
     overwrite_table(daily, f"{root}/daily")
     merged = merge_upsert(report, spark.read.parquet(f"{root}/daily"), REPORT_KEYS, REPORT_VALUES)
-    version = f"{root}/report_versions/{'_'.join(d.isoformat() for d in sorted(run_dates))}"
+    version = f"{root}/report_versions/{uuid.uuid4().hex}"
     overwrite_table(merged, version)
     return spark.read.parquet(version)
 

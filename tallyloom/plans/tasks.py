@@ -31,10 +31,14 @@ def integer_member(variant: Column, text: Column, name: str) -> Column:
 
 
 def due_time(received: Column, delay_variant: Column) -> Column:
-    """received + max(delay, 0) seconds, to the microsecond; a missing or non-numeric delay is 0."""
-    seconds = F.when(J.is_number(delay_variant), F.try_variant_get(delay_variant, "$", "decimal(38,6)"))
-    micros = (F.greatest(F.coalesce(seconds, F.lit(0)), F.lit(0)) * 1000000).cast("bigint")
-    return F.timestamp_micros(F.unix_micros(received) + micros)
+    """received + max(delay, 0) seconds, to the microsecond; a missing or non-numeric delay is 0.
+
+    NULL (never due) if the delay is too long for a timestamp.
+    """
+    seconds = F.when(J.is_number(delay_variant), F.try_variant_get(delay_variant, "$", "double")).otherwise(0.0)
+    exact = F.coalesce(F.try_variant_get(delay_variant, "$", "decimal(38,6)"), F.lit(0))
+    micros = F.when(seconds < 1e12, (F.greatest(exact, F.lit(0)) * 1000000).try_cast("bigint"))
+    return F.timestamp_micros(F.unix_micros(received) + F.when(J.is_number(delay_variant), micros).otherwise(0))
 
 
 def due_records(requests: DataFrame, as_of) -> DataFrame:

@@ -18,7 +18,8 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", partition_
     if staging:
         df.write.mode("overwrite").format(fmt).save(staging)
         df = spark.read.format(fmt).load(staging)
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    # "static" also removes partitions that have no new rows, whatever the session's setting.
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
@@ -36,11 +37,12 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", by_position:
     writer.save(target)
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, target: str, batch_id: int | str, fmt: str = "parquet") -> None:
     """Write a micro-batch's rows under ``target/batch_id=<id>``.
 
     Replaying the batch overwrites the same folder, so the table never holds a
-    batch twice; readers see all batches through partition discovery.
+    batch twice; readers see all batches through partition discovery.  Streams
+    that share a target need ids of their own.
     """
     df.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/batch_id={batch_id}")
 
