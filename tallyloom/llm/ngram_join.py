@@ -6,11 +6,13 @@ similarity of 0.75), so each rare shingle opens a region that holds the nodes
 having it among their rarest.  Any order of shingles gives exact results; those
 seen often go last, which keeps regions small.
 
+A node is also a bitmap of its shingles, and the number of differing bits never
+exceeds that of differing shingles, so pairs whose bitmaps differ too much are
+left out without a look at their texts.
+
 In a region, members next to each other in size are compared at once, which
 joins most copies of a text into one group.  Only regions that still hold
-members of different groups go on, as a join in a metric space: a member is a
-bitmap of its shingles, and the number of differing bits never exceeds that of
-differing shingles.  Pivots split a region into Voronoi cells; by the triangle
+members of different groups go on, as a join in a metric space.  Pivots split a region into Voronoi cells; by the triangle
 inequality a member can only have a partner in cells hardly farther than its
 own, and is copied there; cells are split again until they are small.  Pairs of
 different groups whose bitmaps are close enough are then compared exactly, so no
@@ -56,11 +58,27 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(data, offsets, width)
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    bitmap = np.zeros(BITS, bool)
+    bitmap[shingles & np.uint64(BITS - 1)] = True
+    return np.packbits(bitmap).tobytes()
+
+
+def _rows_of_bits(column: pa.Array) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _close(differing: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``sizes`` shingles together, of which so many at least differ, can be similar."""
+    return (100 + percent) * differing.astype(np.int64) <= (100 - percent) * sizes
+
+
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's size and id (``kind`` 0); per task the shingles it met more than once (``kind`` 1)."""
+    """Per document its set's size, id and bitmap (``kind`` 0); per task the shingles met more than once (``kind`` 1)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = "kind a b n node"
+        names = ["kind", "a", "b", "n", "node", "bits"]
         held: list[np.ndarray] = []
 
         def repeats() -> pa.RecordBatch:
@@ -68,14 +86,16 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
             shingles, counts = shingles[counts > 1].view(np.int64), counts[counts > 1]
             zeros = np.zeros(len(shingles), np.int64)
             held.clear()
-            return _batch(names, zeros + 1, shingles, zeros, counts, zeros)
+            return pa.RecordBatch.from_arrays([*map(pa.array, (zeros + 1, shingles, zeros, counts, zeros)),
+                                               pa.nulls(len(zeros), pa.binary())], names=names)
 
         size = 0
         for batch in batches:
-            n, nodes = [], []
+            n, nodes, bitmaps = [], [], []
             for shingles in _sets(batch.column(2), width):
                 n.append(len(shingles))
                 nodes.append(_set_id(shingles))
+                bitmaps.append(_bitmap(shingles))
                 held.append(shingles)
                 size += len(shingles)
                 if size >= _COUNT_BLOCK:
@@ -83,11 +103,11 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                     size = 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.zeros(len(n), np.int64)), batch.column(0), batch.column(1),
-                 pa.array(n, pa.int64()), pa.array(nodes, pa.int64())], names=names.split())
+                 pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bitmaps, pa.binary())], names=names)
         if held:
             yield repeats()
 
-    return docs.mapInArrow(describe, "kind long, a long, b long, n long, node long")
+    return docs.mapInArrow(describe, "kind long, a long, b long, n long, node long, bits binary")
 
 
 def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -173,11 +193,42 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(pairs, "kind long, a long, b long, n long").distinct())
 
 
-def _measure(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _close_bitmaps(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` whose bitmaps are close enough for a link: ``a``, ``b``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                differing = np.bitwise_count(_rows_of_bits(batch.column(3)) ^ _rows_of_bits(batch.column(4))).sum(1)
+                close = _close(differing, batch.column(2).to_numpy(), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    x = bitmaps.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("x"))
+    y = bitmaps.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("y"))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", F.expr("n_a + n_b"), "x", "y").mapInArrow(
+        compare, "a long, b long")
+
+
+def _texts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One text of each node in ``pairs``: ``node``, ``text``."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sources = rows.join(wanted, "node").groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("source"))
+    sources = stage(sources.select("node", F.col("source.text_hash").alias("_hash"), F.col("source.doc_id").alias("_id")),
+                    "sources")
+    match = (docs["text_hash"] == sources["_hash"]) & docs["doc_id"].eqNullSafe(sources["_id"])
+    texts = stage(docs.join(broadcast_if_small(sources), match).select("node", "text"), "texts")
+    if texts.count() > sources.count():  # rows that repeat both id and text
+        texts = stage(texts.dropDuplicates(["node"]), "texts")
+    return texts
+
+
+def _measure(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` that are links, by their exact similarity: ``a``, ``b``.
 
     Texts are sent to their pairs, not shingle sets, which take twice the room.
     """
+    pairs = stage(pairs, "pairs")
+    texts = _texts(docs, rows, pairs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -199,12 +250,10 @@ def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: in
     """Pairs of different groups whose bitmaps differ by no more than those of similar sets can, as (row, row)."""
     if len(n) < 2 or (group == group[0]).all():
         return np.empty((0, 2), np.int64)
-    # Sets of a and b shingles are similar only if at most (a + b) * reach of them differ.
-    reach = (100 - percent) / (100 + percent)
     if len(n) > CELL and depth < 3:
         pivots = np.linspace(0, len(n) - 1, 16).astype(np.int64)
         far = np.stack([np.bitwise_count(bits ^ bits[p]).sum(1) for p in pivots], 1).astype(np.int64)
-        window = 2 * reach * n * (1 + 100 / percent)
+        window = -(-2 * (100 - percent) * n // percent)  # twice as far as a partner can be
         inside = far <= (far.min(1) + window)[:, None]
         if inside.sum() < 4 * len(n):  # else the cells overlap too much to be worth it
             found = [np.empty((0, 2), np.int64)]
@@ -217,32 +266,22 @@ def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: in
     found = [np.empty((0, 2), np.int64)]
     for row in np.flatnonzero(group != names[sizes.argmax()]):
         other = np.flatnonzero((group != group[row]) & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row])))
-        other = other[np.bitwise_count(bits[other] ^ bits[row]).sum(1) <= (n[other] + n[row]) * reach]
+        other = other[_close(np.bitwise_count(bits[other] ^ bits[row]).sum(1), n[other] + n[row], percent)]
         found.append(np.stack([np.full(len(other), row), other], 1))
     return np.concatenate(found)
 
 
-def _join_regions(members: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Pairs of different ``groups`` inside a region that may be similar: ``a``, ``b``.
 
     ``members`` has ``region``, ``node`` and ``n``; ``groups`` has ``node`` and ``component``.
     """
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bitmaps = []
-            for shingles in _sets(batch.column(1), width):
-                bitmap = np.zeros(BITS, bool)
-                bitmap[shingles & np.uint64(BITS - 1)] = True
-                bitmaps.append(np.packbits(bitmap).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bitmaps, pa.binary())], names=["node", "bits"])
-
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> pa.RecordBatch:
             region = pa.Table.from_batches(held)
             node, n, group = (region.column(k).to_numpy() for k in (3, 4, 5))
-            bits = np.frombuffer(b"".join(region.column(6).to_pylist()), np.uint64).reshape(len(n), -1)
-            found = np.sort(node[_close_pairs(bits, n, group, percent)], axis=1)
+            found = np.sort(node[_close_pairs(_rows_of_bits(region.column(6)), n, group, percent)], axis=1)
             held.clear()
             return _batch("a b", *np.unique(found, axis=0).T)
 
@@ -262,10 +301,9 @@ def _join_regions(members: DataFrame, groups: DataFrame, texts: DataFrame, width
     unsettled = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                               F.ceil(F.count("*") / MAX_MEMBERS).alias("parts")).where("x != y")
     unsettled = stage(unsettled.select("region", "parts"), "regions")
-    drawn = texts.mapInArrow(draw, "node long, bits binary")
     # The members of a very large region are dealt into parts, and every two parts meet in a task.
     part = F.pmod(F.xxhash64("node"), "parts")
-    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(drawn, "node")
+    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(bitmaps.select("node", "bits"), "node")
               .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("region", F.least("part", "other").cast("long").alias("x"),
                       F.greatest("part", "other").cast("long").alias("y"), "node", "n", "component", "bits"))
@@ -296,20 +334,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     pairs = near.where("kind = 0").select("a", "b")
     members = near.where("kind = 1").select(F.col("a").alias("region"), F.col("b").alias("node"), "n")
 
-    # One text of each node that has a possible partner.
-    wanted = pairs.select("a").union(pairs.select("b")).union(members.select("node")).distinct()
-    sources = rows.groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("source"))
-    sources = stage(sources.join(wanted.withColumnRenamed("a", "node"), "node").select(
-        "node", F.col("source.text_hash").alias("_hash"), F.col("source.doc_id").alias("_id")), "sources")
-    match = (docs["text_hash"] == sources["_hash"]) & docs["doc_id"].eqNullSafe(sources["_id"])
-    texts = stage(docs.join(broadcast_if_small(sources), match).select("node", "text"), "texts")
-    if texts.count() > sources.count():  # rows that repeat both id and text
-        texts = stage(texts.dropDuplicates(["node"]), "texts")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(members.select("node")).distinct()
+    bitmaps = described.where("kind = 0").join(wanted, "node").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("bits").alias("bits"))
+    bitmaps = stage(bitmaps, "bitmaps")
 
-    links = _measure(pairs, texts, width, percent)
+    links = _measure(_close_bitmaps(pairs, bitmaps, percent), docs, rows, width, percent)
     groups = connected_components(links)
-    pairs = _join_regions(members, groups, texts, width, percent)
-    more = _measure(pairs, texts, width, percent)
+    more = _measure(_join_regions(members, groups, bitmaps, percent), docs, rows, width, percent)
     components = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
