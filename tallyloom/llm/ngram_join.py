@@ -37,8 +37,9 @@ from tallyloom.sources.tables import read_table
 MAX_FREQUENT = 1 << 20
 # Members of a region that are compared directly with those before them.
 NEIGHBOURS = 8
-# Bits of a member's bitmap, members of a cell that isn't split, and of a region that one task joins (15 MB).
+# Bits of a region's bitmaps and of the longest text's (half a MB), members of a cell that isn't split, and of a region that one task joins (15 MB).
 BITS = 2048
+MAX_BITS = 1 << 22
 CELL = 512
 MAX_MEMBERS = 50_000
 _COUNT_BLOCK = 4_000_000
@@ -59,14 +60,21 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    bitmap = np.zeros(BITS, bool)
-    bitmap[shingles & np.uint64(BITS - 1)] = True
+    """At least four bits a shingle, so that long texts can be told apart too; the size is a power of two."""
+    size = min(MAX_BITS, max(BITS, 1 << (4 * len(shingles)).bit_length()))
+    bitmap = np.zeros(size, bool)
+    bitmap[shingles & np.uint64(size - 1)] = True
     return np.packbits(bitmap).tobytes()
 
 
-def _rows_of_bits(column: pa.Array) -> np.ndarray:
-    """Bitmaps as rows of 64-bit words."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+def _folded(bitmap: bytes, size: int) -> np.ndarray:
+    """The same shingles' bitmap of only ``size`` bytes, as 64-bit words."""
+    return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    size = min(len(x), len(y))
+    return int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum())
 
 
 def _close(differing: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -199,8 +207,8 @@ def _close_bitmaps(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFr
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                differing = np.bitwise_count(_rows_of_bits(batch.column(3)) ^ _rows_of_bits(batch.column(4))).sum(1)
-                close = _close(differing, batch.column(2).to_numpy(), percent)
+                differing = [_differing(x.as_py(), y.as_py()) for x, y in zip(batch.column(3), batch.column(4))]
+                close = _close(np.array(differing), batch.column(2).to_numpy(), percent)
                 yield batch.select(["a", "b"]).filter(pa.array(close))
 
     x = bitmaps.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("x"))
@@ -277,11 +285,17 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
     ``members`` has ``region``, ``node`` and ``n``; ``groups`` has ``node`` and ``component``.
     """
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folded = [_folded(b.as_py(), BITS // 8).tobytes() for b in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(folded, pa.binary())], names=["node", "bits"])
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> pa.RecordBatch:
             region = pa.Table.from_batches(held)
             node, n, group = (region.column(k).to_numpy() for k in (3, 4, 5))
-            found = np.sort(node[_close_pairs(_rows_of_bits(region.column(6)), n, group, percent)], axis=1)
+            bits = np.frombuffer(b"".join(region.column(6).to_pylist()), np.uint64).reshape(len(n), -1)
+            found = np.sort(node[_close_pairs(bits, n, group, percent)], axis=1)
             held.clear()
             return _batch("a b", *np.unique(found, axis=0).T)
 
@@ -301,9 +315,10 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
     unsettled = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                               F.ceil(F.count("*") / MAX_MEMBERS).alias("parts")).where("x != y")
     unsettled = stage(unsettled.select("region", "parts"), "regions")
+    folded = bitmaps.select("node", "bits").mapInArrow(fold, "node long, bits binary")
     # The members of a very large region are dealt into parts, and every two parts meet in a task.
     part = F.pmod(F.xxhash64("node"), "parts")
-    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(bitmaps.select("node", "bits"), "node")
+    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(folded, "node")
               .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("region", F.least("part", "other").cast("long").alias("x"),
                       F.greatest("part", "other").cast("long").alias("y"), "node", "n", "component", "bits"))
@@ -341,7 +356,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     links = _measure(_close_bitmaps(pairs, bitmaps, percent), docs, rows, width, percent)
     groups = connected_components(links)
-    more = _measure(_join_regions(members, groups, bitmaps, percent), docs, rows, width, percent)
+    pairs = _close_bitmaps(_join_regions(members, groups, bitmaps, percent), bitmaps, percent)
+    more = _measure(pairs, docs, rows, width, percent)
     components = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
