@@ -17,7 +17,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
-from tallyloom.llm.ngram_join import keep_one_of_each_group, similar_groups
+from tallyloom.llm.ngram_join import _bitmap, _differing, keep_one_of_each_group, similar_groups
 from tallyloom.llm.packing import choose_cuts, pack_documents
 from tallyloom.llm.quality import train_quality, with_quality
 from tallyloom.llm.spot_signatures import likeness, spot_signatures
@@ -73,6 +73,16 @@ def test_groups_equal_those_of_all_pairs(spark, odd):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    shingles = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64)
+    for n, m, both in [(1, 1, 0), (5, 5, 5), (500, 520, 400), (3_000, 2_000, 1_900), (20_000, 700, 0)]:
+        x, y = shingles[:n], shingles[n - both:n - both + m]
+        differing = _differing(_bitmap(x), _bitmap(y))
+        assert differing == _differing(_bitmap(y), _bitmap(x)) <= n + m - 2 * both
+        assert (differing == 0) == (n == m == both)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(30)] + [(50, 40), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
