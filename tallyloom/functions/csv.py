@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 _BODY = r'"[^"]*+(?:""[^"]*+)*+'
 
 
+def _in_pattern(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError("the delimiter must be one character other than a double quote")
+    return delimiter if delimiter.isalnum() else "\\" + delimiter
+
+
 def _field_pattern(delimiter: str) -> str:
     """One field per match: a quoted field (possibly left open at the end) or an
     unquoted run of non-delimiters, starting at the text start or right after a
     delimiter.  The delimiter is a look-behind, not part of the match, because a
     scan resumes one character after an empty match and would skip a consumed
     delimiter.  (?s) lets quoted fields span line breaks."""
-    d = delimiter if delimiter.isalnum() else "\\" + delimiter
+    d = _in_pattern(delimiter)
     return rf'(?s)(?:^|(?<={d}))({_BODY}(?:"[^{d}]*|\z)|[^{d}]*)'
 
 
@@ -56,12 +62,16 @@ def csv_fields(record: Column, delimiter: str = ",") -> Column:
     is dropped here.  The scan result is bound once through a one-element
     array so the regular expression runs once per record.
     """
-    if len(delimiter) != 1 or delimiter == '"':
-        raise ValueError("the delimiter must be one character other than a double quote")
     raw = F.regexp_extract_all(record, F.lit(_field_pattern(delimiter)), 1)
     return F.get(F.transform(F.array(raw), _drop_spurious), 0)
 
 
+def ends_inside_quotes(text: Column, delimiter: str = ",") -> Column:
+    """Whether ``text`` ends in a quoted field that is still open; only a quote that starts a field opens one."""
+    d = _in_pattern(delimiter)
+    return text.rlike(rf'(?s)\A(?:(?:{_BODY}"[^{d}]*+|[^"{d}][^{d}]*+|){d})*+{_BODY}\z')
+
+
 def field(fields: Column, position: int, pad: str | None = "") -> Column:
     """Field ``position`` (0-based); a missing field becomes ``pad``."""
     value = F.get(fields, position)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions import casts
 from tallyloom.functions.csv import csv_fields
 from tallyloom.functions.once import with_columns_once
+from tallyloom.functions.sketches import estimated_distinct
 from tallyloom.operators.changes import merge_summary, merge_upsert
 from tallyloom.session import run_folder
-from tallyloom.sinks.tables import append_table, overwrite_partitions, overwrite_table
+from tallyloom.sinks.tables import append_table, empty_partitions, overwrite_partitions, overwrite_table
 from tallyloom.sources.lines import folder_date, is_blank, parent_folder
 from tallyloom.sources.tables import read_table
 
@@ -146,11 +147,11 @@ def sales_late_rows(spark: SparkSession, folder: str) -> DataFrame:
                     F.datediff("run_date", "transaction_date").alias("days_late")))
 
 
-def approx_daily_distinct_products(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per date (relative error ``rsd``)."""
+def approx_daily_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate of distinct products per date."""
     valid, _ = split_valid(sales_records(read_table(spark, folder, "sales_feed_lines")))
     return valid.groupBy("transaction_date").agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("distinct_products"))
+        estimated_distinct("product_id").alias("distinct_products"))
 
 
 def approx_sales_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -172,8 +173,10 @@ def run_daily_sales_job(lines: DataFrame, report: DataFrame, run_dates: list[dt.
     """
     spark = lines.sparkSession
     valid, rejects = split_valid(sales_records(feed_lines_for_dates(lines, run_dates)))
-    overwrite_partitions(valid, f"{root}/raw", ["run_date"])
-    overwrite_partitions(rejects.withColumn("run_date", folder_date(F.col("file_path"))), f"{root}/rejects", ["run_date"])
+    rejects = rejects.withColumn("run_date", folder_date(F.col("file_path")))
+    for rows, table in ((valid, f"{root}/raw"), (rejects, f"{root}/rejects")):
+        empty_partitions(rows, table, "run_date", run_dates)  # a corrected file may leave a date without rows
+        overwrite_partitions(rows, table, ["run_date"])
     runs = spark.createDataFrame([(d,) for d in run_dates], "transaction_date date")
     append_table(runs, f"{root}/runs")
     # A late row can belong to a date of an earlier run, so all dates run so far are totalled again.

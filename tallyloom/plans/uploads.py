@@ -32,25 +32,33 @@ def screen(uploads: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     return uploads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
+def object_names(accepted: DataFrame) -> DataFrame:
+    """Object names for accepted uploads with a dot in their cleaned name."""
+    clean = accepted.withColumn("_clean", secure_name(F.col("filename"))).where(F.col("_clean").contains("."))
+    return clean.withColumn("object_name", timestamped_name(F.col("_clean"), F.col("uploaded_at"))).drop("_clean")
+
+
 def name_objects(accepted: DataFrame) -> DataFrame:
-    """Object names for accepted uploads with a dot in their cleaned name, and collision flags.
+    """``object_names`` with a flag for names that several uploads share.
 
     Collisions are counted with a grouped count joined back, so a name shared
     by very many uploads is pre-aggregated rather than gathered in one task.
     """
-    clean = accepted.withColumn("_clean", secure_name(F.col("filename"))).where(F.col("_clean").contains("."))
-    named = clean.withColumn("object_name", timestamped_name(F.col("_clean"), F.col("uploaded_at"))).drop("_clean")
+    named = object_names(accepted)
     counts = named.groupBy("object_name").agg(F.count(F.lit(1)).alias("_n"))
     return named.join(counts, "object_name").withColumn("collision", F.col("_n") > 1).drop("_n")
 
 
 def public_urls(named: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    return named.withColumn("url", F.concat(F.lit(base_url.rstrip("/")), F.lit("/"), F.col("object_name")))
+    return named.withColumn("url", F.concat(F.lit(base_url), F.lit("/"), F.col("object_name")))
 
 
 def store_objects(named: DataFrame, store: str) -> None:
-    """Write the bytes with their content type under their object names (a Parquet object table)."""
-    overwrite_table(named.select("object_name", "content_type", "content", "upload_id"), store)
+    """Write the bytes with their content type and URL under their object names (a Parquet object table).
+
+    Each task writes the uploads it reads; their bytes are never shuffled.
+    """
+    overwrite_table(named.select("object_name", "url", "content_type", "content", "upload_id"), store)
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +82,9 @@ def store_uploads(spark: SparkSession, folder: str, base_url: str = BASE_URL, st
     root = store or run_folder(spark, "cover_store")
     screened = screen(_uploads(spark, folder))
     overwrite_table(screened.where(~F.col("accepted")).select("upload_id", "filename", "reason"), f"{root}_rejects")
-    named = public_urls(name_objects(screened.where("accepted")), base_url)
-    store_objects(named, root)
-    stored = spark.read.parquet(root)
-    return (stored.join(named.select("upload_id", "url"), "upload_id")
-            .select("upload_id", "object_name", "url", "content_type", F.octet_length("content").cast("bigint").alias("n_bytes")))
+    store_objects(public_urls(object_names(screened.where("accepted")), base_url), root)
+    return spark.read.parquet(root).select("upload_id", "object_name", "url", "content_type",
+                                           F.octet_length("content").cast("bigint").alias("n_bytes"))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,12 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fm
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(target))
+
+
+def empty_partitions(rows: DataFrame, target: str, column: str, values: list, fmt: str = "parquet") -> None:
+    """Leave the partitions ``column=value`` of ``target`` that exist without rows; ``rows`` gives the columns."""
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
+    for value in values:
+        partition = f"{target.rstrip('/')}/{column}={value}"
+        if path_exists(rows.sparkSession, partition):
+            nothing.write.mode("overwrite").format(fmt).save(partition)

@@ -26,8 +26,8 @@ RAW_SCHEMA = ("run_date date, store string, product_id bigint, amount decimal(18
 
 
 def seed_report(report: DataFrame, target: str) -> None:
-    """Write the existing report as the date-partitioned report table, once."""
-    if not path_exists(report.sparkSession, target):
+    """Write the existing report as the date-partitioned report table, once; an interrupted write is done again."""
+    if not path_exists(report.sparkSession, f"{target}/_SUCCESS"):
         overwrite_table(report.select(*REPORT_KEYS, *REPORT_VALUES), target, partition_by=["transaction_date"])
 
 
@@ -49,11 +49,13 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
             return
         touched = [F.lit(d) for d in dates]
         raw = spark.read.schema(RAW_SCHEMA).option("basePath", f"{root}/raw").parquet(f"{root}/raw")
-        totals = daily_totals(raw.where(F.col("transaction_date").isin(*touched)))
-        current = spark.read.parquet(f"{root}/report").where(F.col("transaction_date").isin(*touched))
         staged = f"{root}/report_staging/batch_id={batch_id}"
-        # totals come from a grouping on the report keys, so no two of them can match one report row
-        overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES, check=False), staged)
+        # A finished staging copy means that the swap below was interrupted: the report may lack rows, the copy has all.
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            totals = daily_totals(raw.where(F.col("transaction_date").isin(*touched)))
+            current = spark.read.parquet(f"{root}/report").where(F.col("transaction_date").isin(*touched))
+            # totals come from a grouping on the report keys, so no two of them can match one report row
+            overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES, check=False), staged)
         overwrite_partitions(spark.read.parquet(staged).select(*REPORT_KEYS, *REPORT_VALUES), f"{root}/report",
                              ["transaction_date"])
     files = stream_whole_files(spark, source, "*.csv", max_files_per_trigger)

@@ -53,3 +53,15 @@ def test_jdbc_publish_is_all_or_nothing(spark, scratch):
     assert not jdbc.table_exists(spark, url, "T_SL2", props)
     ranged = read_jdbc(spark, url, "T", props, column="ID", lower=1, upper=3, num_partitions=2)
     assert ranged.rdd.getNumPartitions() == 2 and sorted(r.ID for r in ranged.collect()) == [1, 2]
+
+
+def test_a_refused_key_leaves_the_others_loaded(spark, scratch):
+    url = f"jdbc:derby:memory:{os.path.basename(scratch).replace('-', '_')};create=true"
+    props = {"driver": DERBY_DRIVER}
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (None, "b"), (4, "c")], "id int, file string")
+    outcomes = spark.createDataFrame([("a", 2), ("b", 2), ("c", 1)], "file string, loaded int")
+    jdbc.publish_by_key(url, props, "l1", (rows, "T", "id INT NOT NULL, file VARCHAR(9)"),
+                        (outcomes, "O", "file VARCHAR(9), loaded INT"), key="file", on_error='"loaded" = 0')
+    assert sorted(r.ID for r in spark.read.jdbc(url, "T", properties=props).collect()) == [1, 2, 4]
+    assert sorted(map(tuple, spark.read.jdbc(url, "O", properties=props).collect())) == [("a", 2), ("b", 0), ("c", 1)]
+    assert not jdbc.table_exists(spark, url, "T_SL1", props)
