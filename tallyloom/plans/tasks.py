@@ -21,7 +21,7 @@ FACTOR = 2.33
 
 def task_requests(outbox: DataFrame) -> DataFrame:
     """Outbox rows whose body is a JSON object, with the body parsed once."""
-    parsed = outbox.withColumn("_v", J.parse(F.col("body")))
+    parsed = J.accept_repeated_keys(outbox).withColumn("_v", J.parse(F.col("body")))
     return parsed.where(J.is_object(F.col("_v")))
 
 

@@ -1,11 +1,26 @@
-"""Table writers on plain Parquet folders (or any file format Spark writes)."""
+"""Table writers on plain Parquet folders (or any file format Spark writes) and on tables of the catalog.
+
+A target with a slash is a folder; any other is a name in the catalog.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
+def _save(writer: DataFrameWriter, target: str) -> None:
+    if "/" in target:
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
+
+
+def read_target(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The table that the writers of this module left in ``target``."""
+    return spark.read.format(fmt).load(target) if "/" in target else spark.read.table(target)
+
+
 def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                     staging: str | None = None, options: dict | None = None) -> None:
     """Replace all rows of ``target``; create it when absent.
@@ -16,25 +31,25 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", partition_
     """
     spark = df.sparkSession
     if staging:
-        df.write.mode("overwrite").format(fmt).save(staging)
-        df = spark.read.format(fmt).load(staging)
+        _save(df.write.mode("overwrite").format(fmt), staging)
+        df = read_target(spark, staging, fmt)
     # "static" also removes partitions that have no new rows, whatever the session's setting.
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    _save(writer, target)
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet", by_position: bool = False,
                  partition_by: list[str] | None = None) -> None:
     """Append rows; with ``by_position`` columns bind to the existing table's names by position."""
     if by_position:
-        existing = df.sparkSession.read.format(fmt).load(target).schema
+        existing = read_target(df.sparkSession, target, fmt).schema
         df = df.toDF(*existing.names).select(*[F.col(f.name).cast(f.dataType) for f in existing])
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    _save(writer, target)
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int | str, fmt: str = "parquet") -> None:
