@@ -6,8 +6,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tallyloom.plans import books, fares, lab, polls
-from tallyloom.sinks.tables import read_batches
+from tallyloom.sinks.tables import overwrite_partitions, read_batches, write_batch
 from tallyloom.sources.tables import stream_table
 from tallyloom.streaming import books as book_stream
 from tallyloom.streaming import fares as fare_stream
@@ -182,3 +185,60 @@ def test_bounded_redelivery_window(spark, sf0001, scratch):
                              redelivery_window="7 days")
     got = read_batches(spark, f"{root}/reports").drop("batch_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lab.decoded_reports(spark, sf0001).collect()))
+
+
+def test_sales_stream_recovers_from_interrupted_writes(spark, scratch, monkeypatch):
+    drop, root = f"{scratch}/drop", f"{scratch}/out"
+    report = spark.createDataFrame([(dt.date(2025, 9, 1), 1, 4.0, 4), (dt.date(2025, 9, 1), 9, 9.0, 9)],
+                                   "transaction_date date, product_id long, total_sales double, total_quantity long")
+    write_file(drop, "store-001/2025-09-01/transactions.csv",
+               ["transaction_date,product_id,amount,quantity", "2025-09-01,1,1.00,1"])
+    os.makedirs(f"{root}/report")  # what a seed leaves that was stopped before its first row
+
+    def interrupted(rows, target, partition_by):
+        overwrite_partitions(rows.where("product_id = 1"), target, partition_by)
+        raise OSError("stopped half-way")
+
+    monkeypatch.setattr(sales_stream, "overwrite_partitions", interrupted)
+    with pytest.raises(StreamingQueryException):
+        sales_stream.stream_sales_feed(spark, drop, report, root)
+    monkeypatch.undo()
+    sales_stream.stream_sales_feed(spark, drop, report, root)
+    assert sorted((r.product_id, r.total_sales) for r in spark.read.parquet(f"{root}/report").collect()) == [
+        (1, 1.0), (9, 9.0)]
+
+
+def test_two_streams_share_a_table(spark, scratch):
+    for name in ("first", "second"):
+        write_file(f"{scratch}/{name}", "a.csv", [HEADER, "2026-01-05 08:00:00,1,P,L,T,S,,1,2"])
+        fare_stream.stream_fare_files_to_table(spark, f"{scratch}/{name}", f"{scratch}/table", f"{scratch}/audit",
+                                               f"{scratch}/_{name}")
+    assert spark.read.parquet(f"{scratch}/table").count() == spark.read.parquet(f"{scratch}/audit").count() == 2
+
+
+def test_a_failing_subscriber_does_not_stop_the_next(spark, sf0001, scratch, monkeypatch):
+    def write_all_but_email(rows, target, batch_id):
+        if "/email/" in target:
+            raise OSError("no mail today")
+        write_batch(rows, target, batch_id)
+
+    monkeypatch.setattr(messages, "run_folder", lambda spark, job: f"{scratch}/{job}")
+    monkeypatch.setattr(messages, "write_batch", write_all_but_email)
+    with pytest.raises(StreamingQueryException):
+        messages.fan_out_lab_messages(spark, sf0001)
+    received = read_batches(spark, f"{scratch}/lab_fan_out/sms/received")
+    assert received.count() == lab.decoded_reports(spark, sf0001).count() > 0
+
+
+def test_handlers_are_called_once_for_each_attempt(spark, sf0001, scratch):
+    calls = f"{scratch}/calls"
+
+    def refuse(record):
+        with open(calls, "a") as f:
+            f.write("x")
+        raise ValueError("no")
+
+    messages.deliver_notifications_stream(stream_table(spark, sf0001, "lab_messages"), f"{scratch}/out", refuse,
+                                          max_attempts=2)
+    letters = read_batches(spark, f"{scratch}/out/dead_letters").count()
+    assert os.path.getsize(calls) == 2 * letters > 0
