@@ -182,18 +182,27 @@ def test_signatures(spark, odd):
 
 def test_word_model(spark, odd):
     texts = ["the cat sat", "the dog sat", "the cat ran far", "the bird", ""]
-    docs = _documents(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") != 0, F.lit(True))).withColumn(
-        "group", F.lit("en"))
+    docs = _documents(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") != 0, F.lit(True)))
     counts = Counter(w for t in texts[1:] for w in [*t.split(), ""])
     n, v = sum(counts.values()), len(counts)
     row = score_texts(docs).where("doc_id = 0").first()
     expected = sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in [*texts[0].split(), ""])
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (4, 4, n)
     assert row["base_score"] == pytest.approx(expected) and row["score"] < 0
-    untrained = score_texts(odd.withColumn("learn", F.lit(False)).withColumn("group", F.lit(None).cast("string")))
+    untrained = score_texts(odd.withColumn("learn", F.lit(False)))
     assert untrained.where("score < 0").count() == odd.count()
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(4)
+    lines = ["the old cat sat on a red mat", "we went to see her house by the sea", "no one knows how it came to be"]
+    texts = [" ".join(rng.choices(lines, k=8)) for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[:20]]
+    docs = _documents(spark, texts + shuffled).withColumn("learn", F.col("doc_id").between(20, 59))
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs.where("doc_id is not null")).collect()}
+    assert all(scores[k] > scores[60 + k] + 10 for k in range(20) if k != 3)
+
+
 def test_quality_of_held_out_documents(spark, odd):
     rng = random.Random(2)
     good = [" ".join(rng.choices(["some", "plain", "words", "here."], k=80)) for _ in range(60)]
