@@ -2,7 +2,9 @@
 
 A signature is a chain of content words that follows a very common word, its
 anchor.  Anchors are dense in running prose and rare in menus and other
-boilerplate, so the set of a document's signatures follows its prose.  Sets are
+boilerplate, so the set of a document's signatures follows its prose.  Where a
+text goes on without anchors, as lists and other languages do, every word starts
+a chain, so that an edit changes only the signatures around it.  Sets are
 compared by their Jaccard similarity, which their sizes alone bound from above:
 sets of far apart length partitions are told apart without a look inside.
 """
@@ -27,6 +29,10 @@ ANCHORS = (
 _ANCHORS = "|".join(f"{letter}(?:{'|'.join(sorted({a[1:] for a in ANCHORS if a[0] == letter}))})"
                     for letter in sorted({a[0] for a in ANCHORS}))
 _MARK = "\x01"
+# So many content words after an anchor, every word starts a chain until the next one.
+_REACH = 10
+# Scripts written without spaces; each character counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*+)"
 # Jaccard similarities below this count as 0.
 LEAST_LIKENESS = 0.05
 
@@ -34,15 +40,22 @@ LEAST_LIKENESS = 0.05
 def spot_signatures(text: Column, chain: int = 3) -> Column:
     """The sorted set of a text's signatures as hashes.
 
-    Every run of anchors starts a chain of the ``chain`` content words after it.
-    A text with no full chain has one signature, of the whole text; an empty or
-    NULL text has none.
+    The start of the text and every run of anchors start a chain of the ``chain``
+    content words after them.  So does every word before the first anchor or far
+    from the last one.  A text shorter than a chain has one signature, of the
+    whole text; an empty or NULL text has none.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    words = F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
+    words = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", " ")
     # "++" never goes back, so a long run of anchors needs no stack.
     marked = F.regexp_replace(words, rf"(?: (?:{_ANCHORS})(?= ))++ ", " " + _MARK)
-    chains = F.regexp_extract_all(marked, F.lit(rf"{_MARK}(?=([^ ]+(?: [^ ]+){{{chain - 1}}}) )"), 1)
-    hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit(_MARK), F.lit(""))))))
+    after_anchors = F.regexp_extract_all(marked, F.lit(rf"(?:^ {_MARK}?|{_MARK})(?=([^ ]+(?: [^ ]+){{{chain - 1}}}) )"), 1)
+    word = f"[^ {_MARK}]++ "
+    stretches = F.regexp_extract_all(marked, F.lit(rf"(?:^ |{_MARK}(?:{word}){{{_REACH}}})((?:{word}){{{chain},}}+)"), 1)
+    inside = F.regexp_extract_all(F.array_join(stretches, _MARK), F.lit(
+        rf"(?<![^ {_MARK}])(?=((?:{word}){{{chain - 1}}}[^ {_MARK}]++) )"), 1)
+    hashes = F.array_sort(F.array_distinct(F.transform(
+        F.concat(after_anchors, inside), lambda c: F.hash(F.replace(c, F.lit(_MARK), F.lit(""))))))
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(
         let(hashes, lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.hash(text)))))
 

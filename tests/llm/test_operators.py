@@ -180,6 +180,17 @@ def test_signatures(spark, odd):
     assert near[:2] == [1.0, 1.0] and 0 < near[2] < 1 and near[3] == 0
 
 
+def test_an_edit_leaves_texts_without_anchors_alike(spark):
+    numbers = [f"слово{k}" for k in range(60)]
+    texts = [" ".join(numbers), "".join(chr(0x4E00 + k) for k in range(60)), "word " * 60, "milk eggs bread rice beans salt",
+             "the " + " ".join(numbers)]
+    edited = [texts[0].replace("слово30", "x"), texts[1].replace(chr(0x4E00 + 30), "x"), "word " * 30 + "x " + "word " * 30,
+              texts[3].replace("milk", "x"), texts[4].replace("слово0 ", "x ")]
+    pairs = spark.createDataFrame(list(zip(texts, edited)), "a string, b string")
+    near = [r[0] for r in pairs.select(likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b")))).collect()]
+    assert min(near[0], near[1], near[4]) > 0.8 and near[2] >= 0.25 and near[3] >= 0.5
+
+
 def test_word_model(spark, odd):
     texts = ["the cat sat", "the dog sat", "the cat ran far", "the bird", ""]
     docs = _documents(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") != 0, F.lit(True)))
