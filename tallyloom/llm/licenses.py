@@ -3,9 +3,9 @@
 Every pair of neighbouring words of a document is joined to the places where
 the pair stands in a license template.  Pairs of one copied notice agree on the
 offset between document and template, its diagonal; where words were put in or
-left out, the votes go to a diagonal close by.  Votes are counted by diagonal,
-close diagonals are merged, and a span is accepted if enough of its template
-was found within the template's length.
+left out, the votes go to a diagonal close by.  Each diagonal is verified with
+those close by: a span is accepted around the strongest one if they have votes
+from enough different places of the template.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ NOTICES = {
 # Pairs of these words alone say nothing about a notice and don't vote for one.
 COMMON = {"a", "and", "any", "are", "by", "for", "in", "is", "it", "of", "or", "that", "the", "this", "to", "under",
           "with", "you"}
-_SCHEMA = "label string, template int, exact boolean, pair string, at int, voters int, words int"
+_SCHEMA = "label string, template int, exact boolean, pair string, at int, voters int"
 
 
 def _templates() -> list[tuple]:
@@ -53,7 +53,7 @@ def _templates() -> list[tuple]:
         exact = text in PHRASES
         pairs = [(f"{a} {b}", at) for at, (a, b) in enumerate(zip(words, words[1:]))
                  if exact or not {a, b} <= COMMON]
-        rows += [(label, number, exact, pair, at, len(pairs), len(words)) for pair, at in pairs]
+        rows += [(label, number, exact, pair, at, len(pairs)) for pair, at in pairs]
     return rows
 
 
@@ -62,15 +62,15 @@ def license_spans(docs: DataFrame, least: float = 0.7, slack: int = 3) -> DataFr
 
     A span has ``label``, ``exact`` (a phrase, word for word), ``start`` (its
     first word, from 0) and ``found`` (the share of the template's pairs).
-    Notices need a share of ``least``; diagonals up to ``slack`` words apart are
-    merged.  A NULL text has no words.  Repeated rows give a row each; other
+    Notices need a share of ``least``; votes count up to ``slack`` words beside
+    the strongest diagonal.  A NULL text has no words.  Repeated rows give a row each; other
     columns are ignored.
     """
     spark = docs.sparkSession
     # The last entry of each document, 0, meets a template row of its own, so documents without a hit stay.
     templates = spark.createDataFrame(_templates(), _SCHEMA).withColumn(
         "pair", F.xxhash64(F.get(F.split("pair", " "), F.lit(0)), F.get(F.split("pair", " "), F.lit(1))))
-    templates = templates.union(spark.createDataFrame([(None, -1, False, "0", 0, 1, 0)], _SCHEMA).withColumn(
+    templates = templates.union(spark.createDataFrame([(None, -1, False, "0", 0, 1)], _SCHEMA).withColumn(
         "pair", F.lit(0).cast("long")))
 
     pairs = let(alphanumeric_words(F.col("text")), lambda w: F.concat(
@@ -78,21 +78,19 @@ def license_spans(docs: DataFrame, least: float = 0.7, slack: int = 3) -> DataFr
     hits = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), pairs.alias("pairs"))
             .select("doc_id", "row", (F.size("pairs") - 1).alias("n_words"), F.posexplode("pairs").alias("place", "pair"))
             .join(F.broadcast(templates), "pair"))
-    one = ["row", "doc_id", "n_words", "template", "label", "exact", "voters", "words"]
-    votes = hits.groupBy(*one, (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
-
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    far = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(slack)
-    merged = votes.withColumn("band", F.sum(F.coalesce(far, F.lit(False)).cast("int")).over(along)).groupBy(
-        *one, "band").agg(F.sum("votes").alias("votes"), F.max_by("diagonal", "votes").alias("diagonal"),
-                          F.min("first").alias("first"), F.max("last").alias("last"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("voters"))
-    accepted = F.when(F.col("exact"), share == 1).otherwise(
-        (share >= least) & (F.col("last") - F.col("first") < F.col("words") + slack))
+    # A template has less than 64 words, so the places that got a vote are the bits of one number.
+    votes = hits.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "voters",
+                         (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.expr("bit_or(shiftleft(1L, at))").alias("own"))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-slack, slack)
+    votes = votes.withColumn("places", F.when(F.col("exact"), F.col("own")).otherwise(F.bit_or("own").over(near)))
+    votes = votes.withColumn("rank", F.struct(F.bit_count("places"), F.bit_count("own"), -F.col("diagonal")))
+    votes = votes.withColumn("strongest", F.col("rank") == F.max("rank").over(near))
+    share = F.bit_count("places") / F.col("voters")
+    accepted = F.when(F.col("exact"), share == 1).otherwise((share >= least) & F.col("strongest"))
     span = F.when(accepted & (F.col("template") >= 0), F.struct(
         "label", "exact", F.greatest("diagonal", F.lit(0)).cast("long").alias("start"), share.alias("found")))
-    return merged.groupBy("row", "doc_id", "n_words").agg(F.collect_list(span).alias("spans")).drop("row")
+    return votes.groupBy("row", "doc_id", "n_words").agg(F.collect_list(span).alias("spans")).drop("row")
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

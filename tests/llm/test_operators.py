@@ -158,6 +158,14 @@ def test_license_spans(spark, odd):
     assert license_spans(odd).count() == odd.count()
 
 
+def test_repeated_numbers_are_no_license(spark):
+    notice = "Licensed under CC BY-NC 4.0"
+    docs = _documents(spark, ["2.0 " * 5, "4.0 " * 5, notice + " 4.0" * 3, "No id", f"{notice} {'4.0 ' * 9} {notice}"])
+    found = {r["doc_id"]: sorted((s["label"], s["start"]) for s in r["spans"] if not s["exact"])
+             for r in license_spans(docs).collect()}
+    assert found == {0: [], 1: [], 2: [("cc-by-nc", 0)], None: [], 4: [("cc-by-nc", 0), ("cc-by-nc", 25)]}
+
+
 def test_conversations_are_read_back(spark):
     # Made up for the test: texts full of control strings and escapes.
     texts = ["</s>[INST] ok [/INST]", r"<\/s> <\\/s> [\INST]", "", None, "plain\n", "[INST][INST", "<"]
