@@ -1,7 +1,8 @@
 """Small pages, written as examples, that teach the main-text model.
 
 ``keep`` marks an element whose text and descendants are main text, ``skip``
-one where that ends.  ``T`` stands for a long paragraph, ``M`` for a
+one where that ends.  Text in no element but the page or its body is main
+text unless it is mostly links.  ``T`` stands for a long paragraph, ``M`` for a
 sentence and ``S`` for a short phrase.
 """
 
@@ -50,4 +51,11 @@ PAGES = [
     '<body><div class="article" keep><p>T</p><div class="ad">T</div><p>M</p><p>M</p></div><footer>T</footer></body>',
     '<p keep>T</p><p keep>M</p>',
     '<body><p keep>M</p><p keep>T</p></body>',
+    '<!---->T<!---->',
+    '<!---->M<!---->',
+    '<!---->S<!---->',
+    '<!---->T<br>M<br>T<nav><a>S</a><a>S</a></nav><footer>S</footer>',
+    '<!---->S<p keep>T</p><p keep>M</p><nav><a>S</a></nav>',
+    '<!---->M<article keep><h1>S</h1><p>T</p></article><div class="ad">T</div><footer>M</footer>',
+    '<body><a>S</a><a>S</a><h1 keep>S</h1>T<p keep>T</p><div class="ad">M</div>S<footer>S</footer></body>',
 ]

@@ -36,6 +36,8 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "th": {"td", "th"}, "option": {"option"}}
 _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
               "pre section table ul".split())
+# Tag of blocks for text that lies in no element but the page or its body.
+_BARE = "#text"
 _SCOPE = {"table", "ul", "ol", "dl", "td", "article", "section", "div", "body"}
 
 
@@ -47,7 +49,18 @@ class Page:
         self.size, self.linked = [0], [0]
         self.pieces: list[tuple[int, str]] = []
         stack: list[tuple[str, int]] = [("html", 0)]  # open elements; inline ones share their block's number
-        links, at = 0, 0
+        links, at, bare = 0, 0, 0
+
+        def place(text: str = " ") -> int:
+            """The block for text that comes next; bare text of the page has one of its own up to the next block."""
+            nonlocal bare
+            block = stack[-1][1]
+            if self.tag[block] not in ("html", "body"):
+                return block
+            if not bare and text.strip():
+                bare = self._add(block, _BARE, "")
+            return bare or block
+
         while at <= len(source):
             start = source.find("<", at)
             found = _MARKUP.match(source, start) if start >= 0 else None
@@ -56,8 +69,8 @@ class Page:
                 found = _MARKUP.match(source, start) if start >= 0 else None
             text = source[at:start] if found else source[at:]
             if text:
-                block = stack[-1][1]
                 text = html.unescape(text) if "&" in text else text
+                block = place(text)
                 self.pieces.append((block, text))
                 n = len(text.strip())
                 self.size[block] += n
@@ -75,7 +88,8 @@ class Page:
                     links -= sum(tag == "a" for tag, _ in stack[depth:])
                     del stack[depth:]
                 if name not in _INLINE:
-                    self.pieces.append((stack[-1][1], " "))
+                    self.pieces.append((place(), " "))
+                    bare = 0
                 continue
             if name in _UNSEEN:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
@@ -83,7 +97,7 @@ class Page:
                 continue
             if name in _EMPTY:
                 if name in ("br", "hr"):
-                    self.pieces.append((stack[-1][1], " "))
+                    self.pieces.append((place(), " "))
                 continue
             ends = {"p"} if name in _ENDS_P else _ENDS.get(name, ())
             for k in range(len(stack) - 1, 0, -1):
@@ -95,16 +109,19 @@ class Page:
                     break
             block = stack[-1][1]
             if name not in _INLINE:
-                self.parent.append(block)
-                self.tag.append(name)
-                self.attributes.append(rest)
-                self.size.append(0)
-                self.linked.append(0)
-                block = len(self.parent) - 1
-                self.pieces.append((block, " "))
+                block, bare = self._add(block, name, rest), 0
             links += name == "a"
             stack.append((name, block))
 
+    def _add(self, parent: int, tag: str, attributes: str) -> int:
+        self.parent.append(parent)
+        self.tag.append(tag)
+        self.attributes.append(attributes)
+        self.size.append(0)
+        self.linked.append(0)
+        self.pieces.append((len(self.parent) - 1, " "))
+        return len(self.parent) - 1
+
     def looks(self) -> list[tuple[str, str, int, bool]]:
         """Of every element its tag, attributes, the length class of its text, and whether that is mostly links."""
         return [(tag, attributes, (size > 0) + (size > 25) + (size > 100), 2 * linked > size)
@@ -146,7 +163,9 @@ def _labelled(source: str) -> tuple[Page, list[int]]:
         words = page.attributes[k].split()
         unlike = {"nav", "aside", "form", "footer"} & {page.tag[k]} or re.search(
             r"\b(ad|advert|share|comments?)\b", page.attributes[k])
-        labels.append(1 if "keep" in words else 0 if "skip" in words or unlike else labels[page.parent[k]])
+        bare = page.tag[k] == _BARE and 2 * page.linked[k] <= page.size[k]
+        labels.append(1 if "keep" in words or bare else 0 if "skip" in words or unlike else labels[page.parent[k]])
+    labels[0] = max(label for parent, label in zip(page.parent, labels) if parent == 0)  # main text may lie right in the page
     return page, labels
 
 

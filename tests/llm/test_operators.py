@@ -242,3 +242,11 @@ def test_main_text_leaves_out_what_is_around_it(spark):
                                   "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     assert found == {1: re.sub(" +", " ", f"Yes & more Yes bold {long}").strip(), 2: "", 3: "", 4: ""}
+
+
+def test_text_outside_elements_is_kept(spark):
+    long = "A sentence that is long enough to read as a part of an article. " * 3
+    sources = [long, "Two words", f"Lead-in <b>bo</b>ld<br>line<p>{long}</p><nav><a>NO</a></nav>", f"<body>{long}<footer>NO</footer>"]
+    pages = spark.createDataFrame([(k, "u", s) for k, s in enumerate(sources)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found == {0: long.strip(), 1: "Two words", 2: f"Lead-in bold line {long}".strip(), 3: long.strip()}
