@@ -49,13 +49,17 @@ def spot_signatures(text: Column, chain: int = 3) -> Column:
     words = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", " ")
     # "++" never goes back, so a long run of anchors needs no stack.
     marked = F.regexp_replace(words, rf"(?: (?:{_ANCHORS})(?= ))++ ", " " + _MARK)
-    after_anchors = F.regexp_extract_all(marked, F.lit(rf"(?:^ {_MARK}?|{_MARK})(?=([^ ]+(?: [^ ]+){{{chain - 1}}}) )"), 1)
-    word = f"[^ {_MARK}]++ "
-    stretches = F.regexp_extract_all(marked, F.lit(rf"(?:^ |{_MARK}(?:{word}){{{_REACH}}})((?:{word}){{{chain},}}+)"), 1)
-    inside = F.regexp_extract_all(F.array_join(stretches, _MARK), F.lit(
-        rf"(?<![^ {_MARK}])(?=((?:{word}){{{chain - 1}}}[^ {_MARK}]++) )"), 1)
+
+    def chains(m: Column) -> Column:
+        after_anchors = F.regexp_extract_all(m, F.lit(rf"(?:^ {_MARK}?|{_MARK})(?=([^ ]+(?: [^ ]+){{{chain - 1}}}) )"), 1)
+        word = f"[^ {_MARK}]++ "
+        stretches = F.regexp_extract_all(m, F.lit(rf"(?:^ |{_MARK}(?:{word}){{{_REACH}}})((?:{word}){{{chain},}}+)"), 1)
+        inside = F.regexp_extract_all(F.array_join(stretches, _MARK), F.lit(
+            rf"(?<![^ {_MARK}])(?=((?:{word}){{{chain - 1}}}[^ {_MARK}]++) )"), 1)
+        return F.concat(after_anchors, inside)
+
     hashes = F.array_sort(F.array_distinct(F.transform(
-        F.concat(after_anchors, inside), lambda c: F.hash(F.replace(c, F.lit(_MARK), F.lit(""))))))
+        let(marked, chains), lambda c: F.hash(F.replace(c, F.lit(_MARK), F.lit(""))))))
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(
         let(hashes, lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.hash(text)))))
 
