@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Everything in ASCII but letters and digits separates words; characters beyond ASCII belong to them.
@@ -26,3 +26,8 @@ def ascii_lower(text: Column) -> Column:
 def alphanumeric_words(text: Column) -> Column:
     """The words of a text in order, A-Z lower-cased; none for NULL."""
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), "")
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` in one, whatever their names."""
+    return F.struct(*["`" + name.replace("`", "``") + "`" for name in df.columns])

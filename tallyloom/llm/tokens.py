@@ -36,17 +36,19 @@ class TextEncoder(dict):
     """Maps words to their ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file of a byte-level BPE
-    without a prefix space.  The strings of special tokens count as ordinary
-    text.
+    without a prefix space.  The string of a special token is that token, as
+    the library reads it, unless ``plain``: then it is ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [t.content for t in added if not (plain and t.special)]
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(_byte_letters()))
 
@@ -65,12 +67,18 @@ class TextEncoder(dict):
             self[word] = ids
         return ids
 
+    def ids(self, text: str) -> bytes:
+        """Ids of the whole text."""
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, _WORDS(text)))
+
     def encode(self, text: str | None, end_id: int) -> bytes:
         """Ids of the whole text (NULL: none), then ``end_id``."""
-        return b"".join(map(self.__getitem__, _WORDS(text or ""))) + end_id.to_bytes(4, "little")
+        return self.ids(text or "") + end_id.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str, plain: bool = False) -> TextEncoder:
     """The encoder of this process, which keeps its words from one task to the next."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, plain)
