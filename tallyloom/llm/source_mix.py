@@ -20,7 +20,7 @@ from tallyloom.operators.numbering import number_rows
 from tallyloom.sources.tables import read_table
 
 # Documents of a source that are put in order by one task.
-_BUCKET_ROWS = 100_000
+_BUCKET_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,

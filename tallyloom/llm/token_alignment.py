@@ -29,24 +29,23 @@ from tallyloom.llm.tokens import text_encoder
 from tallyloom.sources.tables import read_table
 
 # Aligned windows remembered by a task: about 80 MB.
-MAX_WINDOWS = 200_000
-# Windows of more ids than this (texts without spaces) are aligned, but not remembered.
-_LONG = 64
+MAX_WINDOWS = 400_000
+# Longer windows, in bytes of their ids, are aligned, but not remembered.
+_LONG = 256
+# Stands between the ids of both sides; no id.
+_BETWEEN, _BETWEEN_ID = b"\xff" * 4, 0xFFFFFFFF
 # A batch of results holds about so many bytes of text, or one document.
 _BLOCK = 1 << 22
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
-class _Differing(Exception):
-    """The tokenizers don't give the same bytes back."""
-
-
 class Aligner(dict):
-    """Maps a window, the ids of both sides as ``<u4`` bytes, to its groups and links.
+    """Maps a window, the ids of both sides as ``<u4`` bytes with ``_BETWEEN`` between them, to its groups.
 
     ``byte_file`` is a ``tokenizers`` JSON file of a byte-level BPE,
     ``piece_file`` a ``sentencepiece`` model that puts a space before a text.
+    A window whose sides don't stand for the same bytes maps to None.
     """
 
     def __init__(self, byte_file: str, piece_file: str):
@@ -63,34 +62,31 @@ class Aligner(dict):
         self.b_bytes = [
             bytes([int(byte[1], 16)]) if (byte := re.fullmatch("<0x(..)>", piece)) else piece.replace("▁", " ").encode()
             for piece in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))]
-        self.a_lengths, self.b_lengths = ([*map(len, side)] for side in (self.a_bytes, self.b_bytes))
-        self.a_sizes, self.b_sizes = np.array(self.a_lengths), np.array(self.b_lengths)
+        self.a_sizes, self.b_sizes = (np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes))
         self.spaced = np.array([token[:1] == b" " for token in self.a_bytes])
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (np.frombuffer(ids, "<u4").tolist() for ids in window)
-        if b"".join([self.a_bytes[x] for x in a]) != b"".join([self.b_bytes[x] for x in b]):
-            raise _Differing
-        groups, links = [], b""
-        i = j = first_a = first_b = 0
-        a_end, b_end = self.a_lengths[a[0]], self.b_lengths[b[0]]
-        while True:
-            if a_end < b_end:
-                i += 1
-                a_end += self.a_lengths[a[i]]
-            elif b_end < a_end:
-                j += 1
-                b_end += self.b_lengths[b[j]]
-            else:
-                groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|{','.join(map(str, b[first_b:j + 1]))}")
-                links += (a[i] << 32 | b[j]).to_bytes(8, "little")
-                i, j = first_a, first_b = i + 1, j + 1
-                if i == len(a):
-                    break
-                a_end += self.a_lengths[a[i]]
-                b_end += self.b_lengths[b[j]]
-        found = ";".join(groups), links
-        if len(a) + len(b) <= _LONG:
+        self.numbers = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
+
+    def __missing__(self, window: bytes) -> str | None:
+        numbers = self.numbers
+        a_bytes, b_bytes = self.a_bytes, self.b_bytes
+        ids = np.frombuffer(window, "<u4").tolist()
+        between = ids.index(_BETWEEN_ID)
+        groups, a_side, b_side, a_run, b_run = [], iter(ids[:between]), iter(ids[between + 1:]), [], []
+        a_rest = b_rest = b""  # bytes of the open group that the other side hasn't reached
+        for i in a_side:
+            a_run.append(numbers[i])
+            a_rest += a_bytes[i]
+            while len(b_rest) < len(a_rest):
+                j = next(b_side)
+                b_run.append(numbers[j])
+                b_rest += b_bytes[j]
+            if len(a_rest) == len(b_rest):
+                if a_rest != b_rest:
+                    return None
+                groups.append(f"{','.join(a_run)}|{','.join(b_run)}")
+                a_run, b_run, a_rest, b_rest = [], [], b"", b""
+        found = ";".join(groups)
+        if len(window) <= _LONG:
             if len(self) >= MAX_WINDOWS:
                 self.clear()
             self[window] = found
@@ -98,24 +94,24 @@ class Aligner(dict):
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of ids on both sides and of groups, the groups, and the links as ``<i8``: one id in each half."""
-        whole = (" " + text).encode()
+        nothing = 0, 0, 0, "", b""
+        if not text:
+            return nothing
         a_ids, b_ids = self.encoder.ids(" " + text), np.array(self.pieces.encode(text), "<u4").tobytes()
         a, b = np.frombuffer(a_ids, "<u4"), np.frombuffer(b_ids, "<u4")
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        nothing = 0, 0, 0, "", b""
-        if not text or not len(b) or b_ends[-1] != len(whole) or b"".join([self.a_bytes[x] for x in a.tolist()]) != whole:
+        size = len(text.encode()) + 1
+        if a_ends[-1] != size or not len(b) or b_ends[-1] != size:  # bytes can only go missing on the first side
             return nothing
-        last = np.flatnonzero(self.spaced[a[1:]])  # tokens of one side before a token with a space
-        other = np.searchsorted(b_ends, a_ends[last])
-        shared = b_ends[other] == a_ends[last]
-        i = [0, *(4 * last[shared] + 4).tolist(), len(a_ids)]
-        j = [0, *(4 * other[shared] + 4).tolist(), len(b_ids)]
-        try:
-            found = [self[a_ids[p:q], b_ids[r:s]] for p, q, r, s in zip(i, i[1:], j, j[1:])]
-        except _Differing:
+        place = np.searchsorted(b_ends, a_ends)
+        shared = np.flatnonzero(b_ends[place] == a_ends)
+        place = place[shared]
+        anchors = np.append(self.spaced[a[shared[:-1] + 1]], True)
+        i, j = (4 * shared[anchors] + 4).tolist(), (4 * place[anchors] + 4).tolist()
+        found = [self[a_ids[p:q] + _BETWEEN + b_ids[r:s]] for p, q, r, s in zip([0, *i], i, [0, *j], j)]
+        if None in found:
             return nothing
-        links = b"".join([f[1] for f in found])
-        return len(a), len(b), len(links) // 8, ";".join([f[0] for f in found]), links
+        return len(a), len(b), len(shared), ";".join(found), (a[shared].astype("<i8") << 32 | b[place]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -157,6 +153,12 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, so that few links are held at once."""
+    for batch in batches:
+        yield from [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)]
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in all documents: ``link``, ``n`` and ``best``.
 
@@ -165,7 +167,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             here = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<i8")
             links, place = np.unique(np.concatenate([links, here]), return_inverse=True)
             sums = np.bincount(place[len(counts):], minlength=len(links))
@@ -187,7 +189,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = table.value
-        for batch in batches:
+        for batch in _slices(batches):
             links = batch.column("links").to_pylist()
             ends = np.append(0, np.cumsum([len(x) // 8 for x in links], dtype=np.int64))
             at = np.searchsorted(known, np.frombuffer(b"".join(links), "<i8"))
