@@ -25,22 +25,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import stage
-from tallyloom.llm.tokens import text_encoder
+from tallyloom.llm.tokens import Memo, text_encoder
 from tallyloom.sources.tables import read_table
 
-# Aligned windows remembered by a task: about 80 MB.
-MAX_WINDOWS = 400_000
-# Longer windows, in bytes of their ids, are aligned, but not remembered.
-_LONG = 256
+# Words and aligned windows remembered by a task: about 100 MB.
+MAX_WORDS, MAX_WINDOWS = 250_000, 200_000
 # Stands between the ids of both sides; no id.
 _BETWEEN, _BETWEEN_ID = b"\xff" * 4, 0xFFFFFFFF
 # A batch of results holds about so many bytes of text, or one document.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
-class Aligner(dict):
+class Aligner(Memo):
     """Maps a window, the ids of both sides as ``<u4`` bytes with ``_BETWEEN`` between them, to its groups.
 
     ``byte_file`` is a ``tokenizers`` JSON file of a byte-level BPE,
@@ -51,8 +49,8 @@ class Aligner(dict):
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__()
-        self.encoder = text_encoder(byte_file, plain=True)
+        super().__init__(MAX_WINDOWS)
+        self.encoder = text_encoder(byte_file, plain=True, max_words=MAX_WORDS)
         letters = {ord(letter): byte for byte, letter in self.encoder.letters.items()}
         vocabulary = self.encoder.tokenizer.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -62,35 +60,31 @@ class Aligner(dict):
         self.b_bytes = [
             bytes([int(byte[1], 16)]) if (byte := re.fullmatch("<0x(..)>", piece)) else piece.replace("▁", " ").encode()
             for piece in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))]
-        self.a_sizes, self.b_sizes = (np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes))
+        self.a_lengths, self.b_lengths = ([*map(len, side)] for side in (self.a_bytes, self.b_bytes))
+        self.a_sizes, self.b_sizes = np.array(self.a_lengths), np.array(self.b_lengths)
         self.spaced = np.array([token[:1] == b" " for token in self.a_bytes])
-        self.numbers = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
+        self.numbers = [f",{i}" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
 
-    def __missing__(self, window: bytes) -> str | None:
-        numbers = self.numbers
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
+    def find(self, window: bytes) -> str | None:
         ids = np.frombuffer(window, "<u4").tolist()
         between = ids.index(_BETWEEN_ID)
-        groups, a_side, b_side, a_run, b_run = [], iter(ids[:between]), iter(ids[between + 1:]), [], []
-        a_rest = b_rest = b""  # bytes of the open group that the other side hasn't reached
-        for i in a_side:
-            a_run.append(numbers[i])
-            a_rest += a_bytes[i]
-            while len(b_rest) < len(a_rest):
-                j = next(b_side)
-                b_run.append(numbers[j])
-                b_rest += b_bytes[j]
-            if len(a_rest) == len(b_rest):
-                if a_rest != b_rest:
-                    return None
-                groups.append(f"{','.join(a_run)}|{','.join(b_run)}")
-                a_run, b_run, a_rest, b_rest = [], [], b"", b""
-        found = ";".join(groups)
-        if len(window) <= _LONG:
-            if len(self) >= MAX_WINDOWS:
-                self.clear()
-            self[window] = found
-        return found
+        if b"".join([self.a_bytes[i] for i in ids[:between]]) != b"".join([self.b_bytes[i] for i in ids[between + 1:]]):
+            return None
+        numbers, a_lengths, b_lengths = self.numbers, self.a_lengths, self.b_lengths
+        other = iter(ids[between + 1:])
+        groups = a_side = b_side = ""
+        ahead = 0  # bytes of the first side that the other hasn't reached
+        for i in ids[:between]:
+            a_side += numbers[i]
+            ahead += a_lengths[i]
+            while ahead > 0:
+                i = next(other)
+                b_side += numbers[i]
+                ahead -= b_lengths[i]
+            if not ahead:
+                groups += f";{a_side[1:]}|{b_side[1:]}"
+                a_side = b_side = ""
+        return groups[1:]
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of ids on both sides and of groups, the groups, and the links as ``<i8``: one id in each half."""

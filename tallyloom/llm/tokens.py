@@ -19,7 +19,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
 # Words remembered by a task: about 150 MB.
 MAX_WORDS = 800_000
-# Longer runs without white space are encoded, but not remembered.
+# Longer runs without white space, and windows of more bytes, are looked into each time.
 _LONG = 200
 # Marks that the tokenizer always splits from the letters before them.
 _MARKS = (".", ",", ";", ":", "!", "?")
@@ -32,7 +32,33 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-class TextEncoder(dict):
+class Memo(dict):
+    """Remembers ``find(key)`` for about the last ``size`` keys asked for.
+
+    Entries are held in two generations; one that is asked for moves to the
+    younger, and the older is forgotten when the younger is full.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.half, self.older = size // 2, {}
+
+    def find(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        found = self.older.pop(key, None)
+        if found is None:
+            found = self.find(key)
+        if len(key) <= _LONG:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
+class TextEncoder(Memo):
     """Maps words to their ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file of a byte-level BPE
@@ -40,11 +66,11 @@ class TextEncoder(dict):
     the library reads it, unless ``plain``: then it is ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, plain: bool = False):
+    def __init__(self, tokenizer_file: str, plain: bool = False, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
+        super().__init__(max_words)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = plain
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -52,7 +78,7 @@ class TextEncoder(dict):
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(_byte_letters()))
 
-    def __missing__(self, word: str) -> bytes:
+    def find(self, word: str) -> bytes:
         bare = word[1:] if word[0] == " " else word
         if bare.isalpha():  # one piece for the merges, so the tokenizer's split can be skipped
             merged = self.merge(word.encode().decode("latin-1").translate(self.letters))
@@ -61,10 +87,6 @@ class TextEncoder(dict):
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= _LONG:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
@@ -79,6 +101,6 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str, plain: bool = False) -> TextEncoder:
+def text_encoder(tokenizer_file: str, plain: bool = False, max_words: int = MAX_WORDS) -> TextEncoder:
     """The encoder of this process, which keeps its words from one task to the next."""
-    return TextEncoder(tokenizer_file, plain)
+    return TextEncoder(tokenizer_file, plain, max_words)
