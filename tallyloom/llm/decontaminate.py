@@ -13,7 +13,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.expressions import alphanumeric_words, let
+from tallyloom.llm.expressions import alphanumeric_words, let, whole_row
 from tallyloom.sources.tables import read_table
 
 # Benchmark words in one hash set, a few MB in the plan; a larger benchmark is searched for in several sets.
@@ -117,8 +117,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones, with all their columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    """``docs`` without the contaminated ones, with all their columns.
+
+    NULL and empty texts have no words and stay; repeated rows are judged each.
+    """
+    rows = docs.select(whole_row(docs).alias("row"), "text")
     return contamination(rows, benchmark).where(~F.col("contaminated")).select("row.*")
 
 

@@ -12,11 +12,13 @@ left out without a look at their texts.
 
 In a region, members next to each other in size are compared at once, which
 joins most copies of a text into one group.  Only regions that still hold
-members of different groups go on, as a join in a metric space.  Pivots split a region into Voronoi cells; by the triangle
-inequality a member can only have a partner in cells hardly farther than its
-own, and is copied there; cells are split again until they are small.  Pairs of
-different groups whose bitmaps are close enough are then compared exactly, so no
-link between groups is missed.
+members of different groups go on, as a join in a metric space.  Pivots split a
+region into Voronoi cells; by the triangle inequality a member can only have a
+partner in cells hardly farther than its own, and is copied there; cells are
+split again until they are small.  One link joins two groups, so of all pairs
+whose bitmaps are close enough only the nearest of any two groups is compared
+exactly; the next ones follow until the groups are one or no pair is left, so
+no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -25,11 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.staging import broadcast_if_small, stage
+from tallyloom.llm.staging import broadcast_if_small, stage, tidy
 from tallyloom.llm.words import mix, shingle_sets, text_blocks
 from tallyloom.sources.tables import read_table
 
@@ -42,7 +44,8 @@ BITS = 2048
 MAX_BITS = 1 << 22
 CELL = 512
 MAX_MEMBERS = 50_000
-_COUNT_BLOCK = 4_000_000
+_COUNT_BLOCK = 2_000_000
+_PAIR_BLOCK = 1_000_000
 
 
 def _batch(names: str, *columns: np.ndarray | list) -> pa.RecordBatch:
@@ -115,7 +118,7 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
         if held:
             yield repeats()
 
-    return docs.mapInArrow(describe, "kind long, a long, b long, n long, node long, bits binary")
+    return docs.mapInArrow(tidy(describe), "kind long, a long, b long, n long, node long, bits binary")
 
 
 def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -134,7 +137,7 @@ def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: i
                 n, node = len(shingles), _set_id(shingles)
                 if not n or node in done:
                     continue
-                if len(done) < 2_000_000:
+                if len(done) < 200_000:
                     done.add(node)
                 take = n - -(-percent * n // 100) + 1
                 often = np.flatnonzero(maybe[shingles >> np.uint64(42)])
@@ -154,7 +157,7 @@ def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: i
                 yield _batch("shingle n node", np.concatenate(shingles_out).view(np.int64),
                              np.concatenate(n_out), np.concatenate(nodes_out))
 
-    return docs.select("text").mapInArrow(postings, "shingle long, n long, node long")
+    return docs.select("text").mapInArrow(tidy(postings), "shingle long, n long, node long")
 
 
 def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
@@ -198,7 +201,7 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
                 kept = [c[tail] for c in (shingle, n, node, place)]
 
     return (postings.repartition("shingle").sortWithinPartitions("shingle", "n", "node")
-            .mapInArrow(pairs, "kind long, a long, b long, n long").distinct())
+            .mapInArrow(tidy(pairs), "kind long, a long, b long, n long").distinct())
 
 
 def _close_bitmaps(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
@@ -214,7 +217,7 @@ def _close_bitmaps(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFr
     x = bitmaps.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("x"))
     y = bitmaps.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", F.expr("n_a + n_b"), "x", "y").mapInArrow(
-        compare, "a long, b long")
+        tidy(compare), "a long, b long")
 
 
 def _texts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -251,36 +254,62 @@ def _measure(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, per
 
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"))
-    return joined.select("a", "b", "x", "y").mapInArrow(measure, "a long, b long")
+    return joined.select("a", "b", "x", "y").mapInArrow(tidy(measure), "a long, b long")
 
 
-def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int, depth: int = 0) -> np.ndarray:
-    """Pairs of different groups whose bitmaps differ by no more than those of similar sets can, as (row, row)."""
+def _nearest(found: np.ndarray, group: np.ndarray, most: int) -> np.ndarray:
+    """Of the pairs (row, row, differing bits) between any two groups the ``most`` nearest."""
+    sides = np.sort(group[found[:, :2]], axis=1)
+    order = np.lexsort((found[:, 1], found[:, 0], found[:, 2], sides[:, 1], sides[:, 0]))
+    found, sides = found[order], sides[order]
+    index = np.arange(len(found))
+    first = np.ones(len(found), bool)
+    first[1:] = (sides[1:] != sides[:-1]).any(1)
+    return found[index - np.maximum.accumulate(np.where(first, index, 0)) < most]
+
+
+def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: int, most: int,
+                 depth: int = 0) -> np.ndarray:
+    """Pairs of different groups whose bitmaps differ by no more than those of similar sets can.
+
+    Returns (row, row, differing bits) of the ``most`` nearest pairs between any two groups.
+    """
+    found = [np.empty((0, 3), np.int64)]
     if len(n) < 2 or (group == group[0]).all():
-        return np.empty((0, 2), np.int64)
+        return found[0]
     if len(n) > CELL and depth < 3:
         pivots = np.linspace(0, len(n) - 1, 16).astype(np.int64)
         far = np.stack([np.bitwise_count(bits ^ bits[p]).sum(1) for p in pivots], 1).astype(np.int64)
         window = -(-2 * (100 - percent) * n // percent)  # twice as far as a partner can be
         inside = far <= (far.min(1) + window)[:, None]
         if inside.sum() < 4 * len(n):  # else the cells overlap too much to be worth it
-            found = [np.empty((0, 2), np.int64)]
             for cell in inside.T:
                 rows = np.flatnonzero(cell)
-                found.append(rows[_close_pairs(bits[rows], n[rows], group[rows], percent, depth + 1)])
-            return np.unique(np.concatenate(found), axis=0)
+                close = _close_pairs(bits[rows], n[rows], group[rows], percent, most, depth + 1)
+                close[:, :2] = rows[close[:, :2]]
+                found.append(close)
+            found = np.concatenate(found)
+            found[:, :2].sort(axis=1)
+            return _nearest(np.unique(found, axis=0), group, most)
     # All pairs but those inside the largest group.
     names, sizes = np.unique(group, return_counts=True)
-    found = [np.empty((0, 2), np.int64)]
+    held = 0
     for row in np.flatnonzero(group != names[sizes.argmax()]):
         other = np.flatnonzero((group != group[row]) & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row])))
-        other = other[_close(np.bitwise_count(bits[other] ^ bits[row]).sum(1), n[other] + n[row], percent)]
-        found.append(np.stack([np.full(len(other), row), other], 1))
-    return np.concatenate(found)
+        differing = np.bitwise_count(bits[other] ^ bits[row]).sum(1).astype(np.int64)
+        close = _close(differing, n[other] + n[row], percent)
+        pairs = np.stack([np.full(close.sum(), row), other[close], differing[close]], 1)
+        pairs[:, :2].sort(axis=1)
+        found.append(pairs)
+        held += len(pairs)
+        if held > _PAIR_BLOCK:
+            found = [_nearest(np.unique(np.concatenate(found), axis=0), group, most)]
+            held = 0
+    return _nearest(np.unique(np.concatenate(found), axis=0), group, most)
 
 
-def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different ``groups`` inside a region that may be similar: ``a``, ``b``.
+def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs of different ``groups`` that may be similar, the ``most`` nearest of any two groups: ``a``, ``b``, ``rank``.
 
     ``members`` has ``region``, ``node`` and ``n``; ``groups`` has ``node`` and ``component``.
     """
@@ -295,9 +324,10 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
             region = pa.Table.from_batches(held)
             node, n, group = (region.column(k).to_numpy() for k in (3, 4, 5))
             bits = np.frombuffer(b"".join(region.column(6).to_pylist()), np.uint64).reshape(len(n), -1)
-            found = np.sort(node[_close_pairs(bits, n, group, percent)], axis=1)
+            found = _close_pairs(bits, n, group, percent, most)
+            sides = np.sort(group[found[:, :2]], axis=1)
             held.clear()
-            return _batch("a b", *np.unique(found, axis=0).T)
+            return _batch("a b differing x y", *np.sort(node[found[:, :2]], axis=1).T, found[:, 2], *sides.T)
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -315,15 +345,17 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
     unsettled = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                               F.ceil(F.count("*") / MAX_MEMBERS).alias("parts")).where("x != y")
     unsettled = stage(unsettled.select("region", "parts"), "regions")
-    folded = bitmaps.select("node", "bits").mapInArrow(fold, "node long, bits binary")
+    folded = bitmaps.select("node", "bits").mapInArrow(tidy(fold), "node long, bits binary")
     # The members of a very large region are dealt into parts, and every two parts meet in a task.
     part = F.pmod(F.xxhash64("node"), "parts")
     placed = (grouped.join(broadcast_if_small(unsettled), "region").join(folded, "node")
               .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("region", F.least("part", "other").cast("long").alias("x"),
                       F.greatest("part", "other").cast("long").alias("y"), "node", "n", "component", "bits"))
-    return (placed.repartition("region", "x", "y").sortWithinPartitions("region", "x", "y")
-            .mapInArrow(join, "a long, b long").distinct())
+    found = (placed.repartition("region", "x", "y").sortWithinPartitions("region", "x", "y")
+             .mapInArrow(tidy(join), "a long, b long, differing long, x long, y long").distinct())
+    nearest = F.row_number().over(Window.partitionBy("x", "y").orderBy("differing", "a", "b"))
+    return found.select("a", "b", nearest.alias("rank")).where(F.col("rank") <= most)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -356,11 +388,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     links = _measure(_close_bitmaps(pairs, bitmaps, percent), docs, rows, width, percent)
     groups = connected_components(links)
-    pairs = _close_bitmaps(_join_regions(members, groups, bitmaps, percent), bitmaps, percent)
-    more = _measure(pairs, docs, rows, width, percent)
-    components = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    most = 1
+    while True:
+        # One link joins two groups, so only their nearest pairs are measured; more of them if those were no links.
+        nearest = stage(_join_regions(members, groups, bitmaps, percent, most), "region-pairs")
+        if nearest.isEmpty():
+            break
+        more = _measure(_close_bitmaps(nearest.select("a", "b"), bitmaps, percent), docs, rows, width, percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        if nearest.where(F.col("rank") == most).isEmpty():
+            break
+        most *= 16
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
-             .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+             .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     nodes = nodes.join(smallest, "component").select("node", "component_id")
     return rows.join(nodes, "node", "left").select(

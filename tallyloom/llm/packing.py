@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.staging import tidy
 from tallyloom.llm.tokens import TextEncoder, text_encoder
 from tallyloom.sources.tables import read_table
 
@@ -130,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
         if waiting:
             yield flush(last=True)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(pack), PIECE_SCHEMA)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.expressions import whole_row
+from tallyloom.llm.staging import tidy
 from tallyloom.llm.words import text_blocks, word_hashes
 from tallyloom.sources.tables import read_table
 
@@ -144,7 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 8000)
                 at += len(counts)
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
-            .mapInArrow(encode, "doc_id long, quality double, passages binary")
+            .mapInArrow(tidy(encode), "doc_id long, quality double, passages binary")
             .toPandas().sort_values(["doc_id", "passages"]))
     bags = [np.frombuffer(p, np.float32).reshape(-1, FEATURES) for p in rows["passages"]]
     return AttentionModel().fit(bags, rows["quality"].to_numpy(float))
@@ -170,6 +172,9 @@ def score_quality(spark: SparkSession, folder: str, threshold: float = 0.7) -> D
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` whose score reaches ``threshold``, with all their columns."""
-    scored = with_quality(docs.select(F.struct(*docs.columns).alias("row"), "text"), train_quality(docs, labels))
+    """``docs`` whose score reaches ``threshold``, with all their columns.
+
+    NULL and empty texts are scored as one passage without letters; repeated rows are judged each.
+    """
+    scored = with_quality(docs.select(whole_row(docs).alias("row"), "text"), train_quality(docs, labels))
     return scored.where(F.col("score") >= threshold).select("row.*")

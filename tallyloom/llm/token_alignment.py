@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.staging import stage
+from tallyloom.llm.staging import stage, tidy
 from tallyloom.llm.tokens import Memo, text_encoder
 from tallyloom.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(align), ALIGNED)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
             counts = sums
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "n"])
 
-    counted = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counted = aligned.select("links").mapInArrow(tidy(count), "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     most = F.max("n").over(Window.partitionBy(F.col("link").bitwiseAND(F.lit(0xFFFFFFFF))))
     return counted.select("link", "n", (F.col("n") == most).alias("best"))
 

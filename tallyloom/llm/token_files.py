@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.staging import tidy
 from tallyloom.llm.tokens import text_encoder
 from tallyloom.session import run_folder
 from tallyloom.sources.tables import read_table
@@ -128,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     (docs.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, FILE_SCHEMA)
+     .mapInArrow(tidy(encode), FILE_SCHEMA)
      .write.option("parquet.block.size", 16 << 20).option("compression", "none").parquet(path))
 
 
