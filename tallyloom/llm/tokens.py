@@ -17,8 +17,8 @@ import numpy as np
 # Unicode's White_Space characters, which the tokenizer's split pattern calls \s.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
-# Words remembered by a task: about 150 MB.
-MAX_WORDS = 800_000
+# Words remembered by a task: about 80 MB.
+MAX_WORDS = 400_000
 # Longer runs without white space, and windows of more bytes, are looked into each time.
 _LONG = 200
 # Marks that the tokenizer always splits from the letters before them.
