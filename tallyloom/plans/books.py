@@ -8,11 +8,14 @@ identical row.  A 'set' replaces the whole document.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.changes import (apply_change_log, delete_by_key, latest_per_key, lookup_keys,
+from tallyloom.operators.changes import (MissingKeys, apply_change_log, delete_by_key, latest_per_key, lookup_keys,
                                          replace_by_key)
+from tallyloom.operators.earlier import in_parts, last_before
 from tallyloom.operators.numbering import number_rows
 from tallyloom.session import run_folder
 from tallyloom.sinks.tables import overwrite_table
@@ -68,6 +71,49 @@ def apply_book_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def change_outcomes(books: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each change met at its turn: 'created', 'replaced', 'deleted' or 'missing' (a delete of no book).
+
+    ``books`` has ``id``.  The change before tells whether the book exists; only
+    the first change of each book is looked up in ``books``.
+    """
+    log = changes.select("seq", "book_id", "op").dropDuplicates(["seq"])
+    key, order = ["book_id"], ["seq"]
+    log = last_before(in_parts(log, key, order), key, order, F.col("op"), "before")
+    first = log.where("before is null").join(
+        books.select(F.col("id").alias("book_id"), F.lit("set").alias("stored")).distinct(), "book_id", "left")
+    known = first.withColumn("before", F.col("stored")).drop("stored").unionByName(log.where("before is not null"))
+    exists = F.coalesce(F.col("before") == "set", F.lit(False))
+    outcome = F.when(F.col("op") == "set", F.when(exists, "replaced").otherwise("created")).otherwise(
+        F.when(exists, "deleted").otherwise("missing"))
+    return known.select("seq", "book_id", "op", outcome.alias("outcome"))
+
+
+def replay_changes(books: DataFrame, changes: DataFrame, store: str, on_missing: str = "report") -> DataFrame:
+    """Apply the change log to ``books`` (``doc_id``, ``doc``), write the collection to ``store``, return the outcomes.
+
+    With ``on_missing="error"`` a delete of a book that doesn't exist raises
+    ``MissingKeys`` before anything is written, so ``store`` stays as it was.
+    """
+    spark = books.sparkSession
+    report = run_folder(spark, "book_change_outcomes")
+    overwrite_table(change_outcomes(books.select(F.col("doc_id").alias("id")), changes), report)
+    outcomes = spark.read.parquet(report)
+    if on_missing == "error":
+        missing = outcomes.where("outcome = 'missing'").orderBy("seq").first()
+        if missing:
+            raise MissingKeys(f"change {missing['seq']} deletes {missing['book_id']!r}, which doesn't exist")
+    overwrite_table(flatten(changed_collection(books, changes), "id", "doc"), store)
+    return outcomes
+
+
+def book_change_outcomes(spark: SparkSession, folder: str, store: str | None = None,
+                         on_missing: str = "report") -> DataFrame:
+    """Replay the change log over the exported books and report what each change did."""
+    return replay_changes(_docs(spark, folder), _changes(spark, folder), store or run_folder(spark, "book_snapshot"),
+                          on_missing)
+
+
 def replace_books(spark: SparkSession, folder: str) -> DataFrame:
     """Latest 'set' per book replaces (or creates) the whole record; deletes ignored."""
     sets = latest_per_key(_changes(spark, folder).where(F.col("op") == "set"), "book_id", "seq", ["doc"])
@@ -91,6 +137,41 @@ def insert_books_with_ids(spark: SparkSession, folder: str, start: int = 0) -> D
     return numbered.select(F.col("_k").cast("string").alias("new_id"), "doc_id")
 
 
+def opaque_id(key: F.Column, store_key: str) -> F.Column:
+    """An id that tells nothing about ``key`` to those who don't know ``store_key``, and is the same when computed again."""
+    return F.substring(F.sha2(F.concat(F.lit(f"{store_key}/"), key).cast("binary"), 256), 1, 32)
+
+
+def list_records(records: DataFrame, order: str | None = None) -> DataFrame:
+    """Number records by ``position``: in insertion order, or by a text field, where records without it are left out."""
+    if order is None:
+        return number_rows(records, [F.col("updated_at").asc(), F.col("old_id").asc()])
+    return number_rows(records.where(F.col(order).isNotNull()), [F.col(order).asc(), F.col("old_id").asc()])
+
+
+def migrate_book_store(spark: SparkSession, folder: str, root: str | None = None, store_key: str | None = None,
+                       order: str | None = None) -> DataFrame:
+    """Move all exported books and their uploads to a new store under opaque ids, and list it.
+
+    Writes ``root/books`` and ``root/uploads``; uploads of no exported book keep
+    their ``book_id``.  Returns ``position``, ``old_id``, ``new_id``, ``title``
+    and ``n_uploads``, in insertion order or by the field ``order``.
+    """
+    root = root or run_folder(spark, "book_store")
+    docs = _docs(spark, folder)
+    new_id = opaque_id(F.col("doc_id"), store_key or uuid.uuid4().hex)
+    books = flatten(docs).join(docs.select(F.col("doc_id").alias("id"), new_id.alias("new_id"), "updated_at"), "id")
+    overwrite_table(books.withColumnRenamed("id", "old_id"), f"{root}/books")
+    books = spark.read.parquet(f"{root}/books")
+    ids = books.select(F.col("old_id").alias("book_id"), "new_id")
+    moved = read_table(spark, folder, "book_uploads").join(ids, "book_id", "left")
+    overwrite_table(moved.withColumn("book_id", F.coalesce("new_id", "book_id")).drop("new_id"), f"{root}/uploads")
+    counts = spark.read.parquet(f"{root}/uploads").groupBy(F.col("book_id").alias("new_id")).agg(F.count("*").alias("n"))
+    listed = list_records(books.select("old_id", "new_id", "updated_at", *BOOK_FIELDS[:2]), order)
+    return listed.join(counts, "new_id", "left").select("position", "old_id", "new_id", "title",
+                                                        F.coalesce("n", F.lit(0)).alias("n_uploads"))
+
+
 def next_high_water_mark(issued: DataFrame, start: int = 0) -> int:
     """The store's last issued id after an insert; ids are never reused."""
     return start + issued.count()

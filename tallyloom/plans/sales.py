@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import casts
@@ -23,7 +23,8 @@ from tallyloom.functions.once import with_columns_once
 from tallyloom.functions.sketches import estimated_distinct
 from tallyloom.operators.changes import merge_summary, merge_upsert
 from tallyloom.session import run_folder
-from tallyloom.sinks.tables import append_table, empty_partitions, overwrite_partitions, overwrite_table
+from tallyloom.sinks.tables import (append_table, compact_partitions, empty_partitions, overwrite_partitions,
+                                    overwrite_table)
 from tallyloom.sources.lines import folder_date, is_blank, parent_folder
 from tallyloom.sources.tables import read_table
 
@@ -90,10 +91,44 @@ def feed_lines_for_dates(lines: DataFrame, run_dates: list[dt.date]) -> DataFram
 
 
 def daily_totals(raw: DataFrame) -> DataFrame:
-    """Exact decimal totals per (transaction_date, product_id), returned as double and bigint."""
+    """Exact decimal totals per (transaction_date, product_id), returned as double and bigint.
+
+    A quantity total beyond 64 bits, which only a corrupt file can cause, is
+    NULL and leaves all others as they are; ``oversized_totals`` lists them.
+    """
     return (raw.groupBy(*REPORT_KEYS)
             .agg(F.sum("amount").cast("double").alias("total_sales"),
-                 F.sum("quantity").cast("bigint").alias("total_quantity")))
+                 _exact_quantity().try_cast("bigint").alias("total_quantity")))
+
+
+def _exact_quantity() -> F.Column:
+    return F.sum(F.col("quantity").cast("decimal(20,0)"))
+
+
+def oversized_totals(raw: DataFrame) -> DataFrame:
+    """Dates and products whose total quantity doesn't fit into 64 bits, with the exact total."""
+    totals = raw.groupBy(*REPORT_KEYS).agg(_exact_quantity().alias("exact_quantity"))
+    return totals.where(F.col("exact_quantity").try_cast("bigint").isNull() & F.col("exact_quantity").isNotNull())
+
+
+def weekly_trend(raw: DataFrame) -> DataFrame:
+    """Each product's sales in the seven days up to every day it was sold, beside the seven days before those.
+
+    Rows are totalled per product and day first, so a window holds one row for
+    each day of a product.  Days without sales count as days; a sum without any
+    amount is NULL.
+    """
+    daily = raw.groupBy(*REPORT_KEYS).agg(F.sum("amount").alias("total"))
+    days = Window.partitionBy("product_id").orderBy(F.datediff("transaction_date", F.lit("1970-01-01").cast("date")))
+    week = [F.sum("total").over(days.rangeBetween(*bounds)).cast("double") for bounds in ((-6, 0), (-13, -7))]
+    return daily.select(*REPORT_KEYS, F.col("total").cast("double").alias("total_sales"), week[0].alias("sales_7d"),
+                        week[1].alias("prior_7d"))
+
+
+def product_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The trailing week of every product beside the week before, for every day it was sold."""
+    valid, _ = split_valid(sales_records(read_table(spark, folder, "sales_feed_lines")))
+    return weekly_trend(valid)
 
 
 def read_sales_day(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -163,6 +198,18 @@ def approx_sales_amount_quantiles(spark: SparkSession, folder: str, accuracy: in
                     F.col("_q")[2].alias("p99")))
 
 
+def compact_report(report: str, touched: DataFrame, target_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite the ``touched`` dates of the stored report, which many small batches have left in many files.
+
+    Returns per date ``n_rows``, ``total_quantity``, ``files_before`` and ``files_after``.
+    """
+    spark = touched.sparkSession
+    files = compact_partitions(spark, report, "transaction_date", touched, target_bytes)
+    rows = spark.read.parquet(report).groupBy("transaction_date").agg(
+        F.count("*").alias("n_rows"), F.try_sum("total_quantity").alias("total_quantity"))
+    return rows.join(files, "transaction_date")
+
+
 def run_daily_sales_job(lines: DataFrame, report: DataFrame, run_dates: list[dt.date], root: str) -> DataFrame:
     """The daily job over ``root``: ingest and validate the run dates' files, aggregate, merge.
 

@@ -53,7 +53,8 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
         # A finished staging copy means that the swap below was interrupted: the report may lack rows, the copy has all.
         if not path_exists(spark, f"{staged}/_SUCCESS"):
             totals = daily_totals(raw.where(F.col("transaction_date").isin(*touched)))
-            current = spark.read.parquet(f"{root}/report").where(F.col("transaction_date").isin(*touched))
+            # with a schema, as a new shop's report has no file yet
+            current = spark.read.schema(report.select(*REPORT_KEYS, *REPORT_VALUES).schema).parquet(f"{root}/report").where(F.col("transaction_date").isin(*touched))
             # totals come from a grouping on the report keys, so no two of them can match one report row
             overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES, check=False), staged)
         overwrite_partitions(spark.read.parquet(staged).select(*REPORT_KEYS, *REPORT_VALUES), f"{root}/report",

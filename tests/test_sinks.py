@@ -8,8 +8,10 @@ import pytest
 
 from tallyloom.plans.fares import DERBY_DRIVER
 from tallyloom.sinks import jdbc
-from tallyloom.sinks.tables import append_table, overwrite_table, read_batches, write_batch
-from tallyloom.sources.files import read_jdbc
+from tallyloom.sinks.tables import (append_batch, append_table, compact_partitions, overwrite_table, read_batches,
+                                     write_batch)
+from tallyloom.sources.files import read_jdbc, read_jdbc_in_parts
+from tallyloom.sources.inferred import read_csv_inferred
 
 
 def test_append_binds_by_position(spark, scratch):
@@ -65,3 +67,58 @@ def test_a_refused_key_leaves_the_others_loaded(spark, scratch):
     assert sorted(r.ID for r in spark.read.jdbc(url, "T", properties=props).collect()) == [1, 2, 4]
     assert sorted(map(tuple, spark.read.jdbc(url, "O", properties=props).collect())) == [("a", 2), ("b", 0), ("c", 1)]
     assert not jdbc.table_exists(spark, url, "T_SL1", props)
+
+
+def test_appended_batches_join_the_rows_of_a_live_table(spark, scratch):
+    target = f"{scratch}/live"
+    spark.range(2).write.parquet(target)
+    for _ in range(2):  # the second time is a replay
+        append_batch(spark.range(5, 8), target, "b1")
+    append_batch(spark.createDataFrame([("9",)], "other string"), target, "b2", by_position=True)
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [0, 1, 5, 6, 7, 9]
+
+
+def test_an_interrupted_append_is_finished(spark, scratch):
+    target = f"{scratch}/live"
+    record = f"{target}/_appended/b1"
+    spark.range(6).repartition(3).write.parquet(record)
+    moved = sorted(name for name in os.listdir(record) if name.endswith(".parquet"))[0]
+    os.rename(f"{record}/{moved}", f"{target}/b1-{moved}")  # one file had arrived before the interruption
+    append_batch(spark.range(6), target, "b1")
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_relational_ranges_hold_every_row_once(spark, scratch):
+    url, properties = "jdbc:derby:memory:ranges;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ids = [None, None, -5, *range(40), 10**15, 2 * 10**15]
+    spark.createDataFrame([(k,) for k in ids], "id long").write.jdbc(url, "UNEVEN", properties=properties)
+    for parts in (1, 4, 100):
+        found = read_jdbc_in_parts(spark, url, "UNEVEN", '"id"', parts, properties)
+        assert sorted((r["id"] for r in found.collect()), key=str) == sorted(ids, key=str)
+        assert found.rdd.getNumPartitions() >= min(parts, 40)
+
+
+def test_inferred_columns_follow_each_header(spark, scratch):
+    os.makedirs(f"{scratch}/in/deep")
+    for name, text in {"a.csv": "x,y\n1,p\n", "deep/b.csv": "y,x\nq,2\n", "c.csv": "x\n3\n", "d.csv": "x,y\n4,r\n"}.items():
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    found = read_csv_inferred(spark, f"{scratch}/in")
+    assert {(r["x"], r["y"]) for r in found.collect()} == {(1, "p"), (2, "q"), (3, None), (4, "r")}
+
+
+def test_compaction_joins_small_files_of_chosen_dates(spark, scratch):
+    rows = spark.range(3000).selectExpr("id % 3 as day", "id as n")
+    for _ in range(3):
+        rows.repartition(4).write.mode("append").partitionBy("day").parquet(f"{scratch}/report")
+    before = {r["day"]: r for r in compact_partitions(spark, f"{scratch}/report", "day", rows.where("day < 2")).collect()}
+    assert {day: (r["files_before"], r["files_after"]) for day, r in before.items()} == {0: (12, 1), 1: (12, 1)}
+    assert len([n for n in os.listdir(f"{scratch}/report/day=2") if n.endswith(".parquet")]) == 12
+    found = spark.read.parquet(f"{scratch}/report")
+    assert found.count() == 9000 and found.exceptAll(rows.union(rows).union(rows).selectExpr("n", "cast(day as int)")).isEmpty()
+    kept = os.listdir(f"{scratch}/report/day=0")
+    again = compact_partitions(spark, f"{scratch}/report", "day", rows.where("day < 2")).collect()
+    assert [(r["files_before"], r["files_after"]) for r in again] == [(1, 1)] * 2
+    assert os.listdir(f"{scratch}/report/day=0") == kept
+    parts = compact_partitions(spark, f"{scratch}/report", "day", rows.where("day = 2"), target_bytes=2500).collect()
+    assert 1 < parts[0]["files_after"] < 12
