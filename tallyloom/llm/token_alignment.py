@@ -28,8 +28,8 @@ from tallyloom.llm.staging import stage, tidy
 from tallyloom.llm.tokens import Memo, text_encoder
 from tallyloom.sources.tables import read_table
 
-# Words and aligned windows remembered by a task: about 100 MB.
-MAX_WORDS, MAX_WINDOWS = 250_000, 200_000
+# Words and aligned windows remembered by a task: about 180 MB.
+MAX_WORDS, MAX_WINDOWS = 500_000, 400_000
 # Stands between the ids of both sides; no id.
 _BETWEEN, _BETWEEN_ID = b"\xff" * 4, 0xFFFFFFFF
 # A batch of results holds about so many bytes of text, or one document.
