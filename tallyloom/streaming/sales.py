@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.changes import merge_upsert
 from tallyloom.plans.sales import REPORT_KEYS, REPORT_VALUES, daily_totals, sales_records, split_valid
 from tallyloom.sinks.tables import overwrite_partitions, overwrite_table, path_exists, write_batch
-from tallyloom.streaming.files import file_lines, stream_whole_files
+from tallyloom.sources.files import number_lines
+from tallyloom.streaming.files import stream_lines
 from tallyloom.streaming.runner import run_stream
 
 RAW_SCHEMA = ("run_date date, store string, product_id bigint, amount decimal(18,2), quantity bigint, "
@@ -37,7 +38,7 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
     seed_report(report, f"{root}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch, "file_path", "line_no")
+        lines = number_lines(batch, "file_path")
         valid, rejects = split_valid(sales_records(lines))
         valid = valid.persist()
         (valid.write.mode("overwrite").partitionBy("transaction_date")
@@ -59,5 +60,5 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
             overwrite_table(merge_upsert(current, totals, REPORT_KEYS, REPORT_VALUES, check=False), staged)
         overwrite_partitions(spark.read.parquet(staged).select(*REPORT_KEYS, *REPORT_VALUES), f"{root}/report",
                              ["transaction_date"])
-    files = stream_whole_files(spark, source, "*.csv", max_files_per_trigger)
+    files = stream_lines(spark, source, "*.csv", max_files_per_trigger)
     return run_stream(files, handle, f"{root}/_checkpoint", trigger)
