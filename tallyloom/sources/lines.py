@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.csv import ends_inside_quotes
 
+
 def one_delivery(lines: DataFrame, file_col: str, line_no_col: str) -> DataFrame:
-    """Keep one copy of each (file, line number): a file delivered twice is one file."""
-    return lines.dropDuplicates([file_col, line_no_col])
+    """Keep one copy of each (file, line number): a file delivered twice is one file.
+
+    Only files with a repeated line number are shuffled.  They are found from
+    one row for every 60 lines, which holds a bit for each line number seen.
+    Missing file names or line numbers count as equal.
+    """
+    seen = F.expr(f"shiftleft(1L, int(pmod(`{line_no_col}`, 60)))")
+    repeated = (lines.groupBy(F.col(file_col).alias("_file"), F.floor(F.col(line_no_col) / 60))
+                .agg(F.bit_count(F.bit_or(seen)).alias("_distinct"), F.count(F.lit(1)).alias("_all"))
+                .where(F.coalesce("_distinct", F.lit(0)) < F.col("_all")).select("_file").distinct())
+    same_file = F.col(file_col).eqNullSafe(F.col("_file"))
+    again = lines.join(repeated, same_file, "left_semi").dropDuplicates([file_col, line_no_col])
+    return lines.join(repeated, same_file, "left_anti").unionAll(again)
 
 
 def is_blank(line: Column) -> Column:
