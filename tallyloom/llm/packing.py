@@ -62,7 +62,7 @@ def _sentence_ends(encoder: TextEncoder) -> np.ndarray:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 1024,
                    sentence_penalty: float = 1.0, inner_penalty: float = 12.0, inner_step: int = 16,
-                   block_tokens: int = 1 << 19) -> DataFrame:
+                   block_tokens: int = 1 << 19, keep_words: bool = True) -> DataFrame:
     """Pack every whole text, followed by ``end_id``, into sequences of at most ``size`` ids.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (the
@@ -74,6 +74,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
     sentences every ``inner_step``-th place can be cut.  A NULL text counts as
     empty and has its end id only; repeated rows are packed each; other columns
     are ignored.  A task holds about ``block_tokens`` ids, or one document.
+    With ``keep_words`` a Python worker remembers the ids of words for its next
+    task, which saves time; without, its memory is free for other work.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +132,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
                     yield flush(last=False)
         if waiting:
             yield flush(last=True)
+        if not keep_words:
+            text_encoder.cache_clear()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(pack), PIECE_SCHEMA)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0,
+                  keep_words: bool = True) -> DataFrame:
     """Pieces of ``docs`` packed into sequences of 1024, with a checksum and length in place of the ids."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, tokenizer_file, end_id).select(
+    return pack_documents(docs, tokenizer_file, end_id, keep_words=keep_words).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

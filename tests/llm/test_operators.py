@@ -18,7 +18,7 @@ from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
 from tallyloom.llm.ngram_join import _bitmap, _differing, keep_one_of_each_group, similar_groups
-from tallyloom.llm.packing import choose_cuts, pack_documents
+from tallyloom.llm.packing import choose_cuts, pack_documents, packed_pieces
 from tallyloom.llm.quality import train_quality, with_quality
 from tallyloom.llm.spot_signatures import likeness, spot_signatures
 from tallyloom.llm.token_files import Segment, encode_segment, read_token_files, write_token_files
@@ -123,6 +123,11 @@ def test_cuts_are_the_cheapest():
     assert cost == pytest.approx(best[-1])
 
 
+def test_packing_is_the_same_without_remembered_words(odd, tokenizer_file):
+    kept, forgotten = (packed_pieces(odd, tokenizer_file, keep_words=keep).collect() for keep in (True, False))
+    assert kept and sorted(kept, key=str) == sorted(forgotten, key=str)
+
+
 def test_packed_pieces_hold_each_id_once(odd, tokenizer_file):
     rows = pack_documents(odd, tokenizer_file, end_id=0, size=64, block_tokens=1000).collect()
     sequences = {}
