@@ -34,7 +34,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 1024 ids."""
-    return packed_pieces(docs)
+    return packed_pieces(docs, keep_words=False)  # the workers have other stages to run
 
 
 STAGES = [
