@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import tidy
-from tallyloom.llm.tokens import TextEncoder, text_encoder
+from tallyloom.llm.tokens import MAX_WORDS, TextEncoder, text_encoder
 from tallyloom.sources.tables import read_table
 
 PIECE_SCHEMA = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -75,11 +75,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, size: int
     empty and has its end id only; repeated rows are packed each; other columns
     are ignored.  A task holds about ``block_tokens`` ids, or one document.
     With ``keep_words`` a Python worker remembers the ids of words for its next
-    task, which saves time; without, its memory is free for other work.
+    task, which saves time; without, it remembers a quarter as many and forgets
+    them after each task, so that memory is free for other work.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, max_words=MAX_WORDS if keep_words else MAX_WORDS // 4)
         is_end = _sentence_ends(encoder)
         sequence = TaskContext.get().partitionId() << 33
         # Documents whose ids aren't all packed: id, ids, and how many ids are packed already.
