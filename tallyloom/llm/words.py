@@ -17,6 +17,8 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
+# Powers kept between calls (4 MB), enough for a block of texts.
+_KEPT_POWERS = 1 << 18
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -28,20 +30,22 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, kept between calls."""
+    """Powers of the base and of its inverse modulo 2**64, kept between calls unless a very long text needs them."""
     global _powers
-    if len(_powers[0]) < n:
+    tables = _powers
+    if len(tables[0]) < n:
         size = 1 << max(16, (n - 1).bit_length())
-        tables = []
+        tables = ()
         for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers = (tables[0], tables[1])
-    return _powers
+            tables += (np.multiply.accumulate(steps),)
+        if size <= _KEPT_POWERS:
+            _powers = tables
+    return tables
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, block_bytes: int = 250_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of runs of texts of about ``block_bytes``; NULL counts as empty.
 
     A longer text is a block of its own.
