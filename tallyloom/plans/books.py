@@ -18,8 +18,8 @@ from tallyloom.operators.changes import (MissingKeys, apply_change_log, delete_b
 from tallyloom.operators.earlier import in_parts, last_before
 from tallyloom.operators.numbering import number_rows
 from tallyloom.session import run_folder
-from tallyloom.sinks.tables import overwrite_table
-from tallyloom.sources.documents import flatten_documents
+from tallyloom.sinks.tables import overwrite_table, read_batches, write_batch
+from tallyloom.sources.documents import document_fields, flatten_documents
 from tallyloom.sources.tables import read_table
 
 BOOK_FIELDS = ["title", "author", "publishedDate", "description", "imageUrl"]
@@ -114,6 +114,59 @@ def book_change_outcomes(spark: SparkSession, folder: str, store: str | None = N
                           on_missing)
 
 
+def start_history(books: DataFrame, root: str) -> None:
+    """Begin a history in ``root`` with one version of each of the ``books`` (``doc_id``, ``doc``)."""
+    write_batch(books.selectExpr("doc_id as id", "cast(null as bigint) as from_seq", "cast(null as timestamp) as valid_from",
+                                 "doc"), f"{root}/open", 0)
+
+
+def extend_history(changes: DataFrame, root: str, piece: int) -> None:
+    """Add the ``piece``-th piece of the change log (from 1) to the history in ``root``.
+
+    Versions that the changes end go to ``root/ended`` and are never written
+    again; those that still hold are carried over to this piece's ``root/open``.
+    Loading a piece again gives the same tables.  Changes of earlier pieces that
+    are delivered again are left out.
+    """
+    spark = changes.sparkSession
+    current = spark.read.parquet(f"{root}/open/batch_id={piece - 1}")
+    loaded = current.agg(F.max("from_seq")).first()[0]
+    if piece > 1:
+        ended = read_batches(spark, f"{root}/ended").where(F.col("batch_id") < piece).agg(F.max("to_seq")).first()[0]
+        loaded = max((n for n in (loaded, ended) if n is not None), default=None)
+    new = changes.dropDuplicates(["seq"]).where(F.lit(loaded is None) | (F.col("seq") > F.lit(loaded)))
+    log = current.withColumn("op", F.lit("stored")).unionByName(new.select(
+        F.col("book_id").alias("id"), F.col("seq").alias("from_seq"), F.col("changed_at").alias("valid_from"), "doc", "op"))
+    # Backwards, so that the change before is the one that follows in the log; stored versions come last.
+    log = log.withColumn("_stored", F.col("op") == "stored").withColumn("_back", -F.col("from_seq"))
+    key, order = ["id"], ["_stored", "_back"]
+    change = F.when(~F.col("_stored"), F.struct(F.col("from_seq").alias("seq"), F.col("valid_from").alias("at")))
+    versions = last_before(in_parts(log, key, order), key, order, change, "next").where("op != 'delete'").select(
+        "id", "from_seq", F.col("next.seq").alias("to_seq"), "valid_from", F.col("next.at").alias("valid_to"), "doc")
+    staged = run_folder(spark, "book_versions")
+    overwrite_table(versions, staged)
+    versions = spark.read.parquet(staged)
+    write_batch(versions.where("to_seq is not null"), f"{root}/ended", piece)
+    write_batch(versions.where("to_seq is null").drop("to_seq", "valid_to"), f"{root}/open", piece)
+
+
+def read_history(spark: SparkSession, root: str, piece: int) -> DataFrame:
+    """Every version of every book after the ``piece``-th piece of the change log; ``to_seq`` is NULL for those that hold."""
+    ended = read_batches(spark, f"{root}/ended").where(F.col("batch_id") <= piece).drop("batch_id")
+    current = spark.read.parquet(f"{root}/open/batch_id={piece}")
+    versions = ended.unionByName(current, allowMissingColumns=True)
+    return versions.withColumn("_d", document_fields(F.col("doc"), BOOK_FIELDS)).select(
+        "id", "from_seq", "to_seq", "valid_from", "valid_to", *[F.col(f"_d.{f}").alias(f) for f in BOOK_FIELDS])
+
+
+def book_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every version of every book with the changes that began and ended it."""
+    root = root or run_folder(spark, "book_history")
+    start_history(_docs(spark, folder), root)
+    extend_history(_changes(spark, folder), root, 1)
+    return read_history(spark, root, 1)
+
+
 def replace_books(spark: SparkSession, folder: str) -> DataFrame:
     """Latest 'set' per book replaces (or creates) the whole record; deletes ignored."""
     sets = latest_per_key(_changes(spark, folder).where(F.col("op") == "set"), "book_id", "seq", ["doc"])
@@ -265,3 +318,19 @@ SELECT row_number() OVER (ORDER BY title, id) AS position, id, title,
        CASE WHEN "imageUrl" IS NULL OR "imageUrl" = '' THEN 'no-cover.png' ELSE "imageUrl" END AS cover
 FROM (""" + SQL_APPLY_BOOK_CHANGES + """) b WHERE title IS NOT NULL
 """
+
+SQL_BOOK_HISTORY = """
+WITH log AS (SELECT DISTINCT seq, op, book_id, doc, changed_at FROM book_changes),
+versions AS (
+  SELECT d.doc_id AS id, NULL AS from_seq, f.to_seq, NULL AS valid_from, d.doc
+  FROM book_docs d LEFT JOIN (SELECT book_id, min(seq) AS to_seq FROM log GROUP BY book_id) f ON f.book_id = d.doc_id
+  UNION ALL
+  SELECT book_id, seq, to_seq, changed_at, doc
+  FROM (SELECT *, lead(seq) OVER (PARTITION BY book_id ORDER BY seq) AS to_seq FROM log) l WHERE op = 'set'
+)
+SELECT v.id, v.from_seq, v.to_seq, v.valid_from, l.changed_at AS valid_to,
+       json_extract_string(v.doc, '$.title') AS title, json_extract_string(v.doc, '$.author') AS author,
+       json_extract_string(v.doc, '$.publishedDate') AS "publishedDate",
+       json_extract_string(v.doc, '$.description') AS description, json_extract_string(v.doc, '$.imageUrl') AS "imageUrl"
+FROM versions v LEFT JOIN log l ON l.seq = v.to_seq
+"""

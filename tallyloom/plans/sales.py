@@ -131,6 +131,28 @@ def product_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_trend(valid)
 
 
+def monthly_report(raw: DataFrame) -> DataFrame:
+    """Sales, refunds, range and best-selling product per month and store, and per month of all stores (``store`` NULL).
+
+    Rows are totalled per product first, so a busy store costs one row a product.
+    """
+    totals = [F.sum("total").alias("total"), F.sum("refund").alias("refund")]
+    products = (raw.select(F.trunc("transaction_date", "month").alias("month"), "store", "product_id",
+                           F.col("amount").alias("total"), F.when(F.col("amount") < 0, F.col("amount")).alias("refund"))
+                .groupBy("month", "store", "product_id").agg(*totals).withColumn("_all", F.lit(False)))
+    everywhere = products.groupBy("month", "product_id").agg(*totals).withColumn("_all", F.lit(True))
+    rank = F.when(F.col("total").isNotNull(), F.struct(F.col("total"), -F.col("product_id")))  # ties: the smaller id
+    return (products.unionByName(everywhere, allowMissingColumns=True).groupBy("month", "store", "_all")
+            .agg(F.sum("total").cast("double").alias("total_sales"), F.sum("refund").cast("double").alias("refunds"),
+                 F.count("*").alias("n_products"), F.max_by("product_id", rank).alias("best_product")).drop("_all"))
+
+
+def monthly_store_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Head office's monthly report over the whole validated feed."""
+    valid, _ = split_valid(sales_records(read_table(spark, folder, "sales_feed_lines")))
+    return monthly_report(valid)
+
+
 def read_sales_day(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Valid typed rows of one run date's files from every store."""
     lines = feed_lines_for_dates(read_table(spark, folder, "sales_feed_lines"), [run_date])
@@ -354,3 +376,17 @@ SELECT transaction_date,
        min(amount) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99
 FROM ranked GROUP BY transaction_date
 """
+
+SQL_MONTHLY_STORE_REPORT = _SQL_SALES_RECORDS + """
+, sold AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, store, product_id, amount FROM valid
+), products AS (
+  SELECT month, store, product_id, sum(amount) AS total, sum(amount) FILTER (WHERE amount < 0) AS refund
+  FROM (SELECT * FROM sold UNION ALL SELECT month, NULL, product_id, amount FROM sold) s
+  GROUP BY month, store, product_id
+)
+SELECT month, store, CAST(sum(total) AS DOUBLE) AS total_sales, CAST(sum(refund) AS DOUBLE) AS refunds,
+       count(*) AS n_products,
+       first(product_id ORDER BY total DESC, product_id) FILTER (WHERE total IS NOT NULL) AS best_product
+FROM products GROUP BY month, store
+"""
