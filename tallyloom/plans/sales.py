@@ -61,7 +61,8 @@ def sales_records(lines: DataFrame) -> DataFrame:
         amount_v.alias("amount"), qty_v.alias("quantity")).drop("_f")
 
 
-def _first_reason() -> F.Column:
+def first_reason() -> F.Column:
+    """The first rule that a record of ``sales_records`` breaks; NULL for a valid one."""
     reason = F.lit(None).cast("string")
     for rule in reversed(REJECT_ORDER):
         reason = F.when(F.col(f"_bad_{rule}"), F.lit(rule)).otherwise(reason)
@@ -70,7 +71,7 @@ def _first_reason() -> F.Column:
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid raw rows, rejects with reason) of ``sales_records`` output."""
-    flagged = records.withColumn("reason", _first_reason())
+    flagged = records.withColumn("reason", first_reason())
     valid = flagged.where(F.col("reason").isNull()).select(
         "run_date", "store", "transaction_date", "product_id", "amount", "quantity")
     rejects = flagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
@@ -198,7 +199,7 @@ def sales_merge_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sales_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records filed in another day's folder than their own date."""
     records = sales_records(read_table(spark, folder, "sales_feed_lines"))
-    flagged = records.withColumn("reason", _first_reason()).where(F.col("reason").isNull())
+    flagged = records.withColumn("reason", first_reason()).where(F.col("reason").isNull())
     return (flagged.where(F.col("transaction_date") != F.col("run_date"))
             .select("file_path", "line_no", "transaction_date", F.col("run_date").alias("folder_date"),
                     F.datediff("run_date", "transaction_date").alias("days_late")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import merge_upsert
-from tallyloom.plans.sales import REPORT_KEYS, REPORT_VALUES, daily_totals, sales_records, split_valid
+from tallyloom.plans.sales import REPORT_KEYS, REPORT_VALUES, daily_totals, first_reason, sales_records, split_valid
 from tallyloom.sinks.tables import overwrite_partitions, overwrite_table, path_exists, write_batch
 from tallyloom.sources.files import number_lines
 from tallyloom.streaming.files import stream_lines
@@ -38,14 +38,16 @@ def stream_sales_feed(spark: SparkSession, source: str, report: DataFrame, root:
     seed_report(report, f"{root}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, "file_path")
-        valid, rejects = split_valid(sales_records(lines))
-        valid = valid.persist()
-        (valid.write.mode("overwrite").partitionBy("transaction_date")
+        records = sales_records(number_lines(batch, "file_path"))
+        # Files are read and checked once for both tables; valid records go on without their text.
+        records = records.withColumn("line", F.when(first_reason().isNotNull(), F.col("line"))).persist()
+        valid, rejects = split_valid(records)
+        # Rows of a date meet before they are written, so that a date gets few files however many shops there are.
+        (valid.hint("rebalance", "transaction_date").write.mode("overwrite").partitionBy("transaction_date")
          .parquet(f"{root}/raw/batch_id={batch_id}"))
-        write_batch(rejects, f"{root}/rejects", batch_id)
+        write_batch(rejects.hint("rebalance"), f"{root}/rejects", batch_id)
         dates = [r.transaction_date for r in valid.select("transaction_date").distinct().collect()]
-        valid.unpersist()
+        records.unpersist()
         if not dates:
             return
         touched = [F.lit(d) for d in dates]

@@ -18,6 +18,8 @@ from tallyloom.streaming import messages
 from tallyloom.streaming import sales as sales_stream
 from tallyloom.streaming import votes as vote_stream
 from tallyloom.streaming import web_logs as web_stream
+from tallyloom.streaming.files import stream_lines
+from tallyloom.streaming.runner import run_stream
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -242,3 +244,13 @@ def test_handlers_are_called_once_for_each_attempt(spark, sf0001, scratch):
                                           max_attempts=2)
     letters = read_batches(spark, f"{scratch}/out/dead_letters").count()
     assert os.path.getsize(calls) == 2 * letters > 0
+
+
+def test_a_stream_lists_many_folders_in_few_tasks(spark, scratch):
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(key)
+    write_file(f"{scratch}/drop", "a/b.csv", ["1"])
+    run_stream(stream_lines(spark, f"{scratch}/drop"), lambda batch, _: seen.append(int(spark.conf.get(key))),
+               f"{scratch}/_checkpoint")
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before
