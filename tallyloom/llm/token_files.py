@@ -93,17 +93,18 @@ class Segment:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      segment_tokens: int = 1 << 16) -> None:
+                      segment_tokens: int = 1 << 16, plain: bool = True) -> None:
     """Encode every whole text and write its ids, each document's followed by ``end_id``, in order of ``doc_id``.
 
     A NULL text counts as empty; a NULL ``doc_id`` comes first; rows of one
     ``doc_id`` follow each other in order of their text.  A segment ends with
     the document that fills it, so a document is never split.  Other columns
-    are ignored.
+    are ignored.  The string of a special token in a text is ordinary text, so
+    no text can end its document early; unless ``plain``, it is that token.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, plain)
         part, start, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         pieces: list[bytes] = []
@@ -166,7 +167,7 @@ def token_file_documents(spark: SparkSession, folder: str, tokenizer_file: str |
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = run_folder(spark, "token-files")
-    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file, end_id)
+    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file, end_id, plain=False)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
