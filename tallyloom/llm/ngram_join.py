@@ -12,8 +12,11 @@ left out without a look at their texts.
 
 In a region, members next to each other in size are compared at once, which
 joins most copies of a text into one group.  Only regions that still hold
-members of different groups go on, as a join in a metric space.  Pivots split a
-region into Voronoi cells; by the triangle inequality a member can only have a
+members of different groups go on, as a join in a metric space.  Copies share
+many shingles, so their regions hold nearly the same members; regions with the
+same first member, in the order of a hash, are joined as one.  Sets are compared
+with those of about their size, by bitmaps of that size: in smaller ones long
+texts would fill nearly all bits and look alike.  Pivots split a region into Voronoi cells; by the triangle inequality a member can only have a
 partner in cells hardly farther than its own, and is copied there; cells are
 split again until they are small.  One link joins two groups, so of all pairs
 whose bitmaps are close enough only the nearest of any two groups is compared
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
@@ -39,7 +42,8 @@ from tallyloom.sources.tables import read_table
 MAX_FREQUENT = 1 << 20
 # Members of a region that are compared directly with those before them.
 NEIGHBOURS = 8
-# Bits of a region's bitmaps and of the longest text's (half a MB), members of a cell that isn't split, and of a region that one task joins (15 MB).
+# Bits of the shortest texts' bitmaps and of the longest's (half a MB), members of a cell that isn't split, and of a region
+# of short texts that one task joins (15 MB; fewer of longer ones).
 BITS = 2048
 MAX_BITS = 1 << 22
 CELL = 512
@@ -70,6 +74,12 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(bitmap).tobytes()
 
 
+def _level(n: Column) -> Column:
+    """The power of two that is the size of the bitmap of ``n`` shingles."""
+    least, most = BITS.bit_length() - 1, MAX_BITS.bit_length() - 1
+    return F.greatest(F.lit(least), F.least(F.lit(most), F.length(F.bin(4 * n))))
+
+
 def _folded(bitmap: bytes, size: int) -> np.ndarray:
     """The same shingles' bitmap of only ``size`` bytes, as 64-bit words."""
     return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
@@ -316,14 +326,14 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folded = [_folded(b.as_py(), BITS // 8).tobytes() for b in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(folded, pa.binary())], names=["node", "bits"])
+            folded = [_folded(b.as_py(), (1 << level) // 8).tobytes() for level, b in zip(batch.column(1).to_pylist(), batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(folded, pa.binary())], names=["node", "level", "bits"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> pa.RecordBatch:
             region = pa.Table.from_batches(held)
-            node, n, group = (region.column(k).to_numpy() for k in (3, 4, 5))
-            bits = np.frombuffer(b"".join(region.column(6).to_pylist()), np.uint64).reshape(len(n), -1)
+            node, n, group = (region.column(k).to_numpy() for k in (4, 5, 6))
+            bits = np.frombuffer(b"".join(region.column(7).to_pylist()), np.uint64).reshape(len(n), -1)
             found = _close_pairs(bits, n, group, percent, most)
             sides = np.sort(group[found[:, :2]], axis=1)
             held.clear()
@@ -331,11 +341,11 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            key = np.stack([batch.column(k).to_numpy() for k in range(3)])
+            key = np.stack([batch.column(k).to_numpy() for k in range(4)])
             cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
             for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
                 part = batch.slice(low, high - low)
-                if held and part.num_rows and [c[0] for c in part.columns[:3]] != [c[0] for c in held[0].columns[:3]]:
+                if held and part.num_rows and [c[0] for c in part.columns[:4]] != [c[0] for c in held[0].columns[:4]]:
                     yield pairs()
                 held.append(part)
         if held:
@@ -343,16 +353,24 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
 
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                              F.ceil(F.count("*") / MAX_MEMBERS).alias("parts")).where("x != y")
-    unsettled = stage(unsettled.select("region", "parts"), "regions")
-    folded = bitmaps.select("node", "bits").mapInArrow(tidy(fold), "node long, bits binary")
+                                              F.min(F.xxhash64("node")).alias("first")).where("x != y")
+    unsettled = stage(unsettled.select("region", "first"), "regions")
+    # A set meets those of its size and, by bitmaps of their size, the smaller ones that it can be similar to.
+    levels = F.explode(F.sequence(_level(F.ceil(percent * F.col("n") / 100)), _level(F.col("n")))).alias("level")
+    joined = (grouped.join(broadcast_if_small(unsettled), "region").select("first", "node", "n", "component").distinct()
+              .select("first", levels, "node", "n", "component"))
+    joined = stage(joined, "region-members")
+    folded = bitmaps.select("node", levels, "bits").mapInArrow(tidy(fold), "node long, level int, bits binary")
     # The members of a very large region are dealt into parts, and every two parts meet in a task.
-    part = F.pmod(F.xxhash64("node"), "parts")
-    placed = (grouped.join(broadcast_if_small(unsettled), "region").join(folded, "node")
-              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("region", F.least("part", "other").cast("long").alias("x"),
-                      F.greatest("part", "other").cast("long").alias("y"), "node", "n", "component", "bits"))
-    found = (placed.repartition("region", "x", "y").sortWithinPartitions("region", "x", "y")
+    room = F.floor(F.lit(MAX_MEMBERS * BITS) / F.pow(F.lit(2), "level"))
+    large = joined.groupBy("first", "level").agg(F.ceil(F.count("*") / F.greatest(room, F.lit(1))).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    placed = (joined.join(broadcast_if_small(stage(large, "large-regions")), ["first", "level"], "left").join(folded, ["node", "level"])
+              .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+              .select("first", "level", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
+                      "node", "n", "component", "bits"))
+    found = (placed.repartition("first", "level", "x", "y").sortWithinPartitions("first", "level", "x", "y")
              .mapInArrow(tidy(join), "a long, b long, differing long, x long, y long").distinct())
     nearest = F.row_number().over(Window.partitionBy("x", "y").orderBy("differing", "a", "b"))
     return found.select("a", "b", nearest.alias("rank")).where(F.col("rank") <= most)

@@ -17,7 +17,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
-from tallyloom.llm.ngram_join import _bitmap, _differing, keep_one_of_each_group, similar_groups
+from tallyloom.llm.ngram_join import _bitmap, _differing, _join_regions, keep_one_of_each_group, similar_groups
 from tallyloom.llm.packing import choose_cuts, pack_documents, packed_pieces
 from tallyloom.llm.quality import train_quality, with_quality
 from tallyloom.llm.spot_signatures import likeness, spot_signatures
@@ -73,6 +73,17 @@ def test_groups_equal_those_of_all_pairs(spark, odd):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_only_similar_long_texts_of_a_region_are_paired(spark):
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, 4400).astype(np.uint64) for _ in range(10)]
+    sets += [sets[0][:4200], sets[1][:3800]]  # bitmaps of the same size and of half of it
+    bitmaps = spark.createDataFrame([(k, len(s), bytearray(_bitmap(s))) for k, s in enumerate(sets)], "node long, n long, bits binary")
+    members = bitmaps.selectExpr("explode(array(1L, 2L)) as region", "node", "n")
+    groups = spark.createDataFrame([], "node long, component long")
+    found = _join_regions(members, groups, bitmaps, 75, 1).collect()
+    assert sorted((r["a"], r["b"]) for r in found) == [(0, 10), (1, 11)]
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     shingles = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64)
