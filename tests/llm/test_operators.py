@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.chat_format import format_conversations, parse_turns, read_back
 from tallyloom.llm.components import connected_components
+from tallyloom.llm.context_mixing import PREDICTORS, count_bits, new_counts
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
@@ -215,6 +216,17 @@ def test_an_edit_leaves_texts_without_anchors_alike(spark):
     assert min(near[0], near[1], near[4]) > 0.8 and near[2] >= 0.25 and near[3] >= 0.5
 
 
+def test_bit_counts_take_two_bytes_and_lose_nothing():
+    data, offsets = np.full(100_000, ord("a"), np.uint8), np.array([0, 100_000])
+    counts = new_counts(1 << 13)
+    total = np.zeros(len(counts), np.int64)
+    for places, more in count_bits(data, offsets, counts):
+        total[places] += more
+    assert counts.itemsize == 2
+    assert (total + counts).sum() == 100_000 * 8 * PREDICTORS
+    assert (total + counts).max() > 1 << 16
+
+
 def test_word_model(spark, odd):
     texts = ["the cat sat", "the dog sat", "the cat ran far", "the bird", ""]
     docs = _documents(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") != 0, F.lit(True)))
