@@ -1,10 +1,8 @@
 """Alignment of two tokenizers' ids over the same texts, and how often their tokens end together.
 
-Each text is tokenized in full by both.  A place before a token that begins
-with a space, where a token of either side ends, is an anchor: no token crosses
-it, so the ids between two anchors are a window that can be aligned by itself.
-The same few ids meet again and again, so a task aligns each pair of id
-sequences once and looks it up from then on.
+Each text is tokenized in full by both.  The places where tokens of both sides
+end cut the ids into groups; they come from running sums over the tokens'
+lengths, so a whole text is aligned by a few array operations.
 
 Two tokens that end at one place are linked.  One of them is then a suffix of
 the other, so there are at most as many kinds of links as the bytes of both
@@ -25,31 +23,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import stage, tidy
-from tallyloom.llm.tokens import Memo, text_encoder
+from tallyloom.llm.tokens import text_encoder
 from tallyloom.sources.tables import read_table
 
-# Words and aligned windows remembered by a task: about 180 MB.
-MAX_WORDS, MAX_WINDOWS = 500_000, 400_000
-# Stands between the ids of both sides; no id.
-_BETWEEN, _BETWEEN_ID = b"\xff" * 4, 0xFFFFFFFF
+# Words remembered by a task: about 100 MB.
+MAX_WORDS = 500_000
 # A batch of results holds about so many bytes of text, or one document.
 _BLOCK = 1 << 20
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
-class Aligner(Memo):
-    """Maps a window, the ids of both sides as ``<u4`` bytes with ``_BETWEEN`` between them, to its groups.
+class Aligner:
+    """Aligns the ids of both tokenizers over a text.
 
     ``byte_file`` is a ``tokenizers`` JSON file of a byte-level BPE,
     ``piece_file`` a ``sentencepiece`` model that puts a space before a text.
-    A window whose sides don't stand for the same bytes maps to None.
     """
 
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__(MAX_WINDOWS)
         self.encoder = text_encoder(byte_file, plain=True, max_words=MAX_WORDS)
         letters = {ord(letter): byte for byte, letter in self.encoder.letters.items()}
         vocabulary = self.encoder.tokenizer.get_vocab()
@@ -60,57 +54,42 @@ class Aligner(Memo):
         self.b_bytes = [
             bytes([int(byte[1], 16)]) if (byte := re.fullmatch("<0x(..)>", piece)) else piece.replace("▁", " ").encode()
             for piece in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))]
-        self.a_lengths, self.b_lengths = ([*map(len, side)] for side in (self.a_bytes, self.b_bytes))
-        self.a_sizes, self.b_sizes = np.array(self.a_lengths), np.array(self.b_lengths)
-        self.spaced = np.array([token[:1] == b" " for token in self.a_bytes])
-        self.numbers = [f",{i}" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-
-    def find(self, window: bytes) -> str | None:
-        ids = np.frombuffer(window, "<u4").tolist()
-        between = ids.index(_BETWEEN_ID)
-        if b"".join([self.a_bytes[i] for i in ids[:between]]) != b"".join([self.b_bytes[i] for i in ids[between + 1:]]):
-            return None
-        numbers, a_lengths, b_lengths = self.numbers, self.a_lengths, self.b_lengths
-        other = iter(ids[between + 1:])
-        groups = a_side = b_side = ""
-        ahead = 0  # bytes of the first side that the other hasn't reached
-        for i in ids[:between]:
-            a_side += numbers[i]
-            ahead += a_lengths[i]
-            while ahead > 0:
-                i = next(other)
-                b_side += numbers[i]
-                ahead -= b_lengths[i]
-            if not ahead:
-                groups += f";{a_side[1:]}|{b_side[1:]}"
-                a_side = b_side = ""
-        return groups[1:]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes))
+        # Every id after each mark: within a side, before a group, and between its sides.
+        self.size = max(len(self.a_bytes), len(self.b_bytes))
+        self.marked = [f"{mark}{i}" for mark in ",;|" for i in range(self.size)]
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of ids on both sides and of groups, the groups, and the links as ``<i8``: one id in each half."""
         nothing = 0, 0, 0, "", b""
         if not text:
             return nothing
-        a_ids, b_ids = self.encoder.ids(" " + text), np.array(self.pieces.encode(text), "<u4").tobytes()
-        a, b = np.frombuffer(a_ids, "<u4"), np.frombuffer(b_ids, "<u4")
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        size = len(text.encode()) + 1
-        if a_ends[-1] != size or not len(b) or b_ends[-1] != size:  # bytes can only go missing on the first side
+        whole = " " + text
+        a = np.frombuffer(self.encoder.ids(whole), "<u4").astype(np.int64)
+        b = np.array(self.pieces.encode(text), np.int64)
+        whole = whole.encode()
+        if any(b"".join(map(known.__getitem__, ids.tolist())) != whole for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
             return nothing
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         place = np.searchsorted(b_ends, a_ends)
         shared = np.flatnonzero(b_ends[place] == a_ends)
         place = place[shared]
-        anchors = np.append(self.spaced[a[shared[:-1] + 1]], True)
-        i, j = (4 * shared[anchors] + 4).tolist(), (4 * place[anchors] + 4).tolist()
-        found = [self[a_ids[p:q] + _BETWEEN + b_ids[r:s]] for p, q, r, s in zip([0, *i], i, [0, *j], j)]
-        if None in found:
-            return nothing
-        return len(a), len(b), len(shared), ";".join(found), (a[shared].astype("<i8") << 32 | b[place]).tobytes()
+        links = (a[shared] << 32 | b[place]).astype("<i8").tobytes()
+        # In the groups' text a token stands after all tokens of earlier groups, those of the second side after the first's.
+        a_past, b_past = np.append(0, shared + 1), np.append(0, place + 1)
+        a_at = np.arange(len(a)) + np.repeat(b_past[:-1], np.diff(a_past))
+        b_at = np.arange(len(b)) + np.repeat(a_past[1:], np.diff(b_past))
+        a[a_past[:-1]] += self.size
+        b[b_past[:-1]] += 2 * self.size
+        order = np.empty(len(a) + len(b), np.int64)
+        order[a_at], order[b_at] = a, b
+        groups = "".join(map(self.marked.__getitem__, order.tolist()))[1:]
+        return len(a), len(b), len(shared), groups, links
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_file: str, piece_file: str) -> Aligner:
-    """The aligner of this process, which keeps its windows from one task to the next."""
+    """The aligner of this process, which keeps its words from one task to the next."""
     return Aligner(byte_file, piece_file)
 
 
@@ -129,14 +108,14 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = aligner(byte_file, piece_file)
+        both = aligner(byte_file, piece_file)
         types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
         names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                rows.append((doc_id, *windows.align(text)))
+                rows.append((doc_id, *both.align(text)))
                 size += len(text)
                 if size >= _BLOCK:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names=names)
