@@ -4,7 +4,9 @@ Texts with the same shingle set are one node.  Two sets can only be similar
 enough if they share one of their rarest shingles (the first quarter, for a
 similarity of 0.75), so each rare shingle opens a region that holds the nodes
 having it among their rarest.  Any order of shingles gives exact results; those
-seen often go last, which keeps regions small.
+seen often go last, which keeps regions small.  The smaller set of a similar
+pair has the first shared shingle among still fewer of its rarest (the first
+seventh), so members that have it later only meet smaller ones that don't.
 
 A node is also a bitmap of its shingles, and the number of differing bits never
 exceeds that of differing shingles, so pairs whose bitmaps differ too much are
@@ -21,7 +23,8 @@ partner in cells hardly farther than its own, and is copied there; cells are
 split again until they are small.  One link joins two groups, so of all pairs
 whose bitmaps are close enough only the nearest of any two groups is compared
 exactly; the next ones follow until the groups are one or no pair is left, so
-no link between groups is missed.
+no link between groups is missed.  Only groups that have such pairs left are
+looked at again.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.staging import broadcast_if_small, stage, tidy
+from tallyloom.llm.staging import MAX_BROADCAST_ROWS, broadcast_if_small, stage, tidy
 from tallyloom.llm.words import mix, shingle_sets, text_blocks
 from tallyloom.sources.tables import read_table
 
@@ -132,7 +135,11 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Each node's rarest shingles, of which similar nodes share one: ``shingle``, ``n``, ``node``."""
+    """Each node's rarest shingles, of which similar nodes share one: ``shingle``, ``size``, ``node``.
+
+    ``size`` is twice that of the node's set, and one more where the shingle is
+    too far back to be the first that the node shares with a similar larger one.
+    """
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
@@ -142,7 +149,7 @@ def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: i
         maybe[known >> np.uint64(42)] = True
         done: set[int] = set()
         for batch in batches:
-            shingles_out, nodes_out, n_out = [], [], []
+            shingles_out, nodes_out, sizes_out = [], [], []
             for shingles in _sets(batch.column(0), width):
                 n, node = len(shingles), _set_id(shingles)
                 if not n or node in done:
@@ -150,6 +157,7 @@ def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: i
                 if len(done) < 200_000:
                     done.add(node)
                 take = n - -(-percent * n // 100) + 1
+                take_smaller = n - -(-2 * percent * n // (100 + percent)) + 1
                 often = np.flatnonzero(maybe[shingles >> np.uint64(42)])
                 at = np.searchsorted(known, shingles[often])
                 hit = np.zeros(len(often), bool)
@@ -162,12 +170,12 @@ def _rare_shingles(docs: DataFrame, frequent: np.ndarray, width: int, percent: i
                     first = np.concatenate([first, shingles[often[np.argsort(rank[at])[:take - len(first)]]]])
                 shingles_out.append(first)
                 nodes_out.append(np.full(len(first), node, np.int64))
-                n_out.append(np.full(len(first), n, np.int64))
+                sizes_out.append(2 * n + (np.arange(len(first)) >= take_smaller))
             if shingles_out:
-                yield _batch("shingle n node", np.concatenate(shingles_out).view(np.int64),
-                             np.concatenate(n_out), np.concatenate(nodes_out))
+                yield _batch("shingle size node", np.concatenate(shingles_out).view(np.int64),
+                             np.concatenate(sizes_out), np.concatenate(nodes_out))
 
-    return docs.select("text").mapInArrow(tidy(postings), "shingle long, n long, node long")
+    return docs.select("text").mapInArrow(tidy(postings), "shingle long, size long, node long")
 
 
 def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
@@ -177,40 +185,49 @@ def _neighbours(postings: DataFrame, percent: int) -> DataFrame:
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.empty(0, np.int64)] * 4  # the last rows before: shingle, n, node, place in the region
+        # The last rows before: shingle, size, node, place in the region, and the largest set so far that can be the smaller one.
+        kept = [np.empty(0, np.int64)] * 5
         for batch in batches:
-            shingle, n, node = (np.concatenate([k, c.to_numpy()]) for k, c in zip(kept, batch.columns))
+            shingle, size, node = (np.concatenate([k, c.to_numpy()]) for k, c in zip(kept, batch.columns))
             again = np.zeros(len(shingle), bool)
             again[1:] = (shingle[1:] == shingle[:-1]) & (node[1:] == node[:-1])
             again[:len(kept[0])] = False
-            shingle, n, node = shingle[~again], n[~again], node[~again]
+            shingle, size, node = shingle[~again], size[~again], node[~again]
+            n, smaller = size >> 1, size & 1 == 0
             first = np.ones(len(shingle), bool)
             first[1:] = shingle[1:] != shingle[:-1]
             index = np.arange(len(shingle))
-            place = index - np.maximum.accumulate(np.where(first, index, 0))
+            start = np.maximum.accumulate(np.where(first, index, 0))
+            place = index - start
+            last = np.maximum.accumulate(np.where(smaller, index, -1))
+            partner = np.where(last >= start, n[last], 0)
             old = len(kept[0])
             if old:
-                place[shingle == shingle[0]] += kept[3][0]
+                here = shingle == shingle[0]
+                place[here] += kept[3][0]
+                partner[here] = np.maximum(partner[here], kept[4][-1])
+                partner[:old] = kept[4]
             found = []
             for step in range(1, NEIGHBOURS + 1):
                 low = np.flatnonzero(shingle[step:] == shingle[:-step])
                 low = low[low + step >= old]
-                low = low[100 * n[low] >= percent * n[low + step]]
+                low = low[smaller[low] & (100 * n[low] >= percent * n[low + step])]
                 found.append(np.stack([node[low], node[low + step]], 1))
             found = np.unique(np.sort(np.concatenate(found), 1), axis=0)
             fresh = index >= old
             large = np.flatnonzero(fresh & (place > NEIGHBOURS))
             opened = np.flatnonzero(fresh & (place == NEIGHBOURS + 1))
             members = np.concatenate([large, *[opened - k for k in range(1, NEIGHBOURS + 2)]])
+            members = members[100 * partner[members] >= percent * n[members]]
             yield _batch("kind a b n", np.repeat([0, 1], [len(found), len(members)]),
                          np.concatenate([found[:, 0], shingle[members]]),
                          np.concatenate([found[:, 1], node[members]]),
                          np.concatenate([np.zeros(len(found), np.int64), n[members]]))
             if len(shingle):
                 tail = np.flatnonzero(shingle == shingle[-1])[-NEIGHBOURS - 1:]
-                kept = [c[tail] for c in (shingle, n, node, place)]
+                kept = [c[tail] for c in (shingle, size, node, place, partner)]
 
-    return (postings.repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+    return (postings.repartition("shingle").sortWithinPartitions("shingle", "size", "node")
             .mapInArrow(tidy(pairs), "kind long, a long, b long, n long").distinct())
 
 
@@ -283,6 +300,7 @@ def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: in
     """Pairs of different groups whose bitmaps differ by no more than those of similar sets can.
 
     Returns (row, row, differing bits) of the ``most`` nearest pairs between any two groups.
+    Two sets whose own bitmaps are both larger than these are left to those.
     """
     found = [np.empty((0, 3), np.int64)]
     if len(n) < 2 or (group == group[0]).all():
@@ -303,9 +321,12 @@ def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: in
             return _nearest(np.unique(found, axis=0), group, most)
     # All pairs but those inside the largest group.
     names, sizes = np.unique(group, return_counts=True)
+    size = 64 * bits.shape[1]
+    own = (4 * n < size) | (size == MAX_BITS)
     held = 0
     for row in np.flatnonzero(group != names[sizes.argmax()]):
-        other = np.flatnonzero((group != group[row]) & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row])))
+        other = np.flatnonzero((group != group[row]) & (own | own[row])
+                               & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row])))
         differing = np.bitwise_count(bits[other] ^ bits[row]).sum(1).astype(np.int64)
         close = _close(differing, n[other] + n[row], percent)
         pairs = np.stack([np.full(close.sum(), row), other[close], differing[close]], 1)
@@ -318,6 +339,14 @@ def _close_pairs(bits: np.ndarray, n: np.ndarray, group: np.ndarray, percent: in
     return _nearest(np.unique(np.concatenate(found), axis=0), group, most)
 
 
+def _members_of_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the regions' ``members`` that are in a group of one of the ``nodes``."""
+    component = F.coalesce("component", "node").alias("component")
+    wanted = stage(nodes.join(groups, "node", "left").select(component).distinct(), "open-groups")
+    return (members.join(groups, "node", "left").select("region", "node", "n", component)
+            .join(broadcast_if_small(wanted), "component", "left_semi").select("region", "node", "n"))
+
+
 def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs of different ``groups`` that may be similar, the ``most`` nearest of any two groups: ``a``, ``b``, ``rank``.
 
@@ -365,7 +394,9 @@ def _join_regions(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
     room = F.floor(F.lit(MAX_MEMBERS * BITS) / F.pow(F.lit(2), "level"))
     large = joined.groupBy("first", "level").agg(F.ceil(F.count("*") / F.greatest(room, F.lit(1))).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
-    placed = (joined.join(broadcast_if_small(stage(large, "large-regions")), ["first", "level"], "left").join(folded, ["node", "level"])
+    placed = joined.join(broadcast_if_small(stage(large, "large-regions")), ["first", "level"], "left")
+    placed = F.broadcast(placed) if joined.count() <= MAX_BROADCAST_ROWS else placed
+    placed = (folded.join(placed, ["node", "level"])
               .withColumn("part", F.pmod(F.xxhash64("node"), parts))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
               .select("first", "level", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
@@ -412,10 +443,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
         nearest = stage(_join_regions(members, groups, bitmaps, percent, most), "region-pairs")
         if nearest.isEmpty():
             break
-        more = _measure(_close_bitmaps(nearest.select("a", "b"), bitmaps, percent), docs, rows, width, percent)
+        more = _measure(nearest.select("a", "b"), docs, rows, width, percent)
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-        if nearest.where(F.col("rank") == most).isEmpty():
+        left = nearest.where(F.col("rank") == most)
+        if left.isEmpty():
             break
+        left = left.select(F.col("a").alias("node")).union(left.select("b"))
+        members = stage(_members_of_groups(members, left, groups), "open-members")
         most *= 16
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -18,12 +18,14 @@ from tallyloom.llm.context_mixing import PREDICTORS, count_bits, new_counts
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
-from tallyloom.llm.ngram_join import _bitmap, _differing, _join_regions, keep_one_of_each_group, similar_groups
+from tallyloom.llm.ngram_join import (_bitmap, _differing, _join_regions, _members_of_groups, _neighbours, _rare_shingles,
+                                      keep_one_of_each_group, similar_groups)
 from tallyloom.llm.packing import choose_cuts, pack_documents, packed_pieces
 from tallyloom.llm.quality import train_quality, with_quality
 from tallyloom.llm.spot_signatures import likeness, spot_signatures
 from tallyloom.llm.token_files import Segment, encode_segment, read_token_files, write_token_files
 from tallyloom.llm.word_model import score_texts
+from tallyloom.llm.words import shingle_sets
 
 DOCS = "doc_id long, text string, spans string, score string"  # the last two clash with names used inside
 
@@ -74,6 +76,21 @@ def test_groups_equal_those_of_all_pairs(spark, odd):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_only_a_common_passage_are_no_neighbours(spark):
+    passage = " ".join(f"c{k}" for k in range(10))
+    docs = _documents(spark, [f"a{k} b{k} {passage}" for k in range(12)])  # 6 of 10 shingles are shared
+    text = np.frombuffer(passage.encode(), np.uint8)
+    common = next(shingle_sets(text, np.array([0, len(text)])))
+    assert _neighbours(_rare_shingles(docs.where("text is not null"), common, 5, 75), 75).count() == 0
+
+
+def test_only_groups_with_pairs_left_are_looked_at_again(spark):
+    members = spark.createDataFrame([(1, k, 9) for k in range(6)], "region long, node long, n long")
+    groups = spark.createDataFrame([(0, 0), (1, 0), (2, 2), (3, 2)], "node long, component long")
+    nodes = spark.createDataFrame([(1,), (4,)], "node long")
+    assert sorted(r["node"] for r in _members_of_groups(members, nodes, groups).collect()) == [0, 1, 4]
+
+
 def test_only_similar_long_texts_of_a_region_are_paired(spark):
     rng = np.random.default_rng(3)
     sets = [rng.integers(0, 1 << 63, 4400).astype(np.uint64) for _ in range(10)]
