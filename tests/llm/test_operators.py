@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.chat_format import format_conversations, parse_turns, read_back
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.context_mixing import PREDICTORS, count_bits, new_counts
+from tallyloom.llm.context_mixing import PREDICTORS, compressed, count_bits, decompressed, new_counts
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
@@ -244,6 +244,14 @@ def test_bit_counts_take_two_bytes_and_lose_nothing():
     assert (total + counts).max() > 1 << 16
 
 
+def test_compressed_counts_take_less_room_and_lose_nothing():
+    counts = np.random.default_rng(3).poisson(0.5, 1 << 14).astype(np.int32)
+    counts[:3] = 70_000, (1 << 31) - 1, 256
+    data = compressed(counts)
+    assert len(data) < counts.nbytes / 8
+    assert (decompressed(data, len(counts)) == counts).all()
+
+
 def test_word_model(spark, odd):
     texts = ["the cat sat", "the dog sat", "the cat ran far", "the bird", ""]
     docs = _documents(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") != 0, F.lit(True)))
