@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.chat_format import format_conversations, parse_turns, read_back
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.context_mixing import PREDICTORS, compressed, count_bits, decompressed, new_counts
+from tallyloom.llm.context_mixing import PREDICTORS, add_first_bits, compressed, count_bits, decompressed, new_counts
 from tallyloom.llm.decontaminate import contamination, drop_contaminated
 from tallyloom.llm.licenses import license_spans
 from tallyloom.llm.main_text import extract_main_text
@@ -244,6 +244,16 @@ def test_bit_counts_take_two_bytes_and_lose_nothing():
     assert (total + counts).max() > 1 << 16
 
 
+def test_first_bits_follow_from_the_last_ones():
+    data = np.random.default_rng(3).integers(97, 123, 30_000).astype(np.uint8)
+    offsets = np.array([0, 10_000, 10_000, 30_000])
+    every, last = new_counts(1 << 13), new_counts(1 << 13)
+    assert count_bits(data, offsets, every) == count_bits(data, offsets, last, first_bits=False) == []
+    assert last.sum() == 30_000 * 2 * PREDICTORS
+    add_first_bits(last)
+    assert (last == every).all()
+
+
 def test_compressed_counts_take_less_room_and_lose_nothing():
     counts = np.random.default_rng(3).poisson(0.5, 1 << 14).astype(np.int32)
     counts[:3] = 70_000, (1 << 31) - 1, 256
